@@ -73,3 +73,13 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
     """Select and cast ``df`` to the declared output columns, in order."""
     schema = StructType.fromDDL(ddl)
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def exact_mean(c: str | Column) -> Column:
+    """Mean of the non-null values as an exact decimal quotient.
+
+    ``avg`` on decimals rounds to a fixed scale first, so rounding its
+    result again to 2 places can round twice; ``sum / count`` keeps at
+    least 18 places.  Null when there are no values.
+    """
+    return F.try_divide(F.sum(col(c)), F.count(col(c)))

@@ -2,17 +2,39 @@
 
 ``JOBS`` maps a job name to its ``(spark, data_dir) -> DataFrame`` function;
 ``REFERENCE_SQL`` maps a job name to standard SQL over the same tables (one
-view per extract) that states the same result, used as an independent check.
+view per extract) that states the same result.  The SQL is kept beside each
+job as ``<NAME>_SQL`` and is used as an independent check of the job.
 """
 
 from __future__ import annotations
 
-from ledgerline.plans import ledger
+from types import ModuleType
 
-JOBS = {
-    "daily_transaction_report": ledger.daily_transaction_report,
+from ledgerline.plans import ledger, staff
+
+_MODULE_JOBS: dict[ModuleType, list[str]] = {
+    ledger: [
+        "daily_transaction_report",
+    ],
+    staff: [
+        "department_month_hours", "staff_salary_extremes", "department_average_salary",
+        "large_departments", "department_headcount", "dept_statistics", "dept_dashboard",
+        "dept_pay_profile", "project_hours", "employee_details", "project_overview",
+        "high_earners", "project_stats", "high_budget_projects", "employee_workload",
+        "staff_department_join", "staff_department_left_filtered", "department_project_full",
+        "department_staff_orphans", "department_staff_projects_fanout", "staff_manager",
+        "staff_assignment_projects", "restricted_staff_view", "departments_without_staff",
+        "staff_with_assignments", "staff_on_active_projects", "staff_above_any",
+        "unassigned_staff", "staff_customer_name_overlap", "contact_email_union",
+        "staff_listing_order", "staff_missing_contact", "monthly_salary", "staff_tenure",
+        "project_name_search", "high_earner_check_option", "department_budget_from_salaries",
+    ],
 }
 
+JOBS = {name: getattr(module, name) for module, names in _MODULE_JOBS.items() for name in names}
+
 REFERENCE_SQL = {
-    "daily_transaction_report": ledger.DAILY_TRANSACTION_REPORT_SQL,
+    name: getattr(module, f"{name.upper()}_SQL")
+    for module, names in _MODULE_JOBS.items() for name in names
+    if hasattr(module, f"{name.upper()}_SQL")
 }

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import broadcast_if_small
+
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -21,26 +23,40 @@ def _buckets(df: DataFrame, buckets: int | None) -> int:
 
 
 def global_order(df: DataFrame, order: list[Column], out: str = "position",
-                 method: str = "row_number", buckets: int | None = None) -> DataFrame:
-    """Add ``out``: the 1-based place of each row in ``order`` over all rows.
-
-    ``method`` is ``row_number`` (positions without gaps; ``order`` must be a
-    total order for a repeatable result) or ``rank`` (ties share the place,
-    later places skip).
+                 method: str = "row_number", partition_by: list[str] | None = None,
+                 buckets: int | None = None) -> DataFrame:
+    """Add ``out``: the 1-based place of each row in ``order``.
+
+    Places count over all rows, or within each group of ``partition_by``.
+    ``method`` is ``row_number`` (places without gaps; ``order`` must be a
+    total order for a repeatable result) or ``rank`` (ties share a place,
+    later places skip).  A large group spans several range buckets, so it is
+    numbered by several tasks; the offset of a (bucket, group) is the number
+    of the group's rows in earlier buckets.
     """
-    ranged = (df.repartitionByRange(_buckets(df, buckets), *order)
+    groups = list(partition_by or [])
+    keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
+    ranged = (df.repartitionByRange(_buckets(df, buckets), *keys)
               .withColumn("_bucket", F.spark_partition_id()))
-    sizes = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0))
-                           .alias("_offset"))
-    local = Window.partitionBy("_bucket").orderBy(*order)
+    sizes = ranged.groupBy("_bucket", *groups).agg(F.count(F.lit(1)).alias("_size"))
+    before = (Window.partitionBy(*groups).orderBy("_bucket")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select(
+        F.col("_bucket").alias("_o_bucket"),
+        *[F.col(g).alias(f"_o_{g}") for g in groups],
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy("_bucket", *groups).orderBy(*order)
     place = F.row_number() if method == "row_number" else F.rank()
-    return (ranked_join(ranged, offsets)
-            .withColumn(out, (F.col("_offset") + place.over(local)).cast("long"))
+    join_on = F.col("_bucket") == F.col("_o_bucket")
+    for g in groups:
+        join_on = join_on & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
+    if groups:
+        # One offset row per (bucket, group) present: bounded by the rows, so
+        # broadcast only after a size check.
+        offsets = broadcast_if_small(offsets)
+    else:
+        # One offset row per bucket: bounded by the bucket count.
+        offsets = F.broadcast(offsets)
+    joined = ranged.join(offsets, join_on).drop("_o_bucket", *[f"_o_{g}" for g in groups])
+    return (joined.withColumn(out, (F.col("_offset") + place.over(local)).cast("long"))
             .drop("_bucket", "_offset"))
-
-
-def ranked_join(ranged: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Attach bucket offsets; the offset table has one row per bucket."""
-    return ranged.join(F.broadcast(offsets), "_bucket")
