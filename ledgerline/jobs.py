@@ -10,11 +10,19 @@ from __future__ import annotations
 
 from types import ModuleType
 
-from ledgerline.plans import ledger, staff
+from ledgerline.plans import bank, ledger, staff
 
 _MODULE_JOBS: dict[ModuleType, list[str]] = {
     ledger: [
-        "daily_transaction_report",
+        "daily_transaction_report", "ledger_totals_by_account", "blank_descriptions",
+        "ledger_distinct_kinds", "ledger_compound_filter", "account_history_lookup",
+        "latest_rates", "currency_conversion", "suspicious_activity", "daily_limit_usage",
+        "approx_amount_quantiles", "approx_distinct_counterparties", "approx_daily_active_accounts",
+    ],
+    bank: [
+        "account_balance_bands", "accounts_above_average_balance", "top_balances",
+        "customer_balance_summary", "customer_display_fields", "customer_email_lookup",
+        "customer_delete_restrict", "bank_integrity_check",
     ],
     staff: [
         "department_month_hours", "staff_salary_extremes", "department_average_salary",
