@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from types import ModuleType
 
-from ledgerline.plans import bank, ledger, staff
+from ledgerline.plans import bank, ledger, maintenance, staff
 
 _MODULE_JOBS: dict[ModuleType, list[str]] = {
     ledger: [
@@ -19,6 +19,14 @@ _MODULE_JOBS: dict[ModuleType, list[str]] = {
         "latest_rates", "currency_conversion", "suspicious_activity", "daily_limit_usage",
         "approx_amount_quantiles", "approx_distinct_counterparties", "approx_daily_active_accounts",
     ],
+    maintenance: [
+        "customer_ingest", "ledger_ingest", "validated_daily_load", "department_unreferenced_delete",
+        "staff_purge", "project_archive", "project_delete_cascade", "department_delete_set_null",
+        "timesheet_month_replace", "staff_salary_review", "salary_review_audit",
+        "staff_contact_backfill", "ledger_clustered_layout", "customer_bucketed_layout",
+        "staff_derived_key_layout", "active_account_subset", "department_summary_refresh",
+        "salary_batch_summary",
+    ],
     bank: [
         "account_balance_bands", "accounts_above_average_balance", "top_balances",
         "customer_balance_summary", "customer_display_fields", "customer_email_lookup",
