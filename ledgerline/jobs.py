@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from types import ModuleType
 
-from ledgerline.plans import bank, ledger, maintenance, staff
+from ledgerline.plans import bank, ledger, maintenance, payroll, staff, transfers
 
 _MODULE_JOBS: dict[ModuleType, list[str]] = {
     ledger: [
@@ -27,6 +27,12 @@ _MODULE_JOBS: dict[ModuleType, list[str]] = {
         "staff_derived_key_layout", "active_account_subset", "department_summary_refresh",
         "salary_batch_summary",
     ],
+    transfers: [
+        "transfer_validation", "transfer_settlement", "transfer_posting",
+    ],
+    payroll: [
+        "salary_batch_items", "salary_batch_result",
+    ],
     bank: [
         "account_balance_bands", "accounts_above_average_balance", "top_balances",
         "customer_balance_summary", "customer_display_fields", "customer_email_lookup",
