@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from types import ModuleType
 
-from ledgerline.plans import bank, ledger, maintenance, payroll, staff, transfers
+from ledgerline.plans import bank, graphs, journal, ledger, maintenance, payroll, staff, transfers
 
 _MODULE_JOBS: dict[ModuleType, list[str]] = {
     ledger: [
@@ -33,6 +33,12 @@ _MODULE_JOBS: dict[ModuleType, list[str]] = {
     payroll: [
         "salary_batch_items", "salary_batch_result",
     ],
+    journal: [
+        "journal_committed_changes", "journal_recovery", "account_snapshot_diff",
+    ],
+    graphs: [
+        "money_flow_components", "reporting_chain", "effective_privileges",
+    ],
     bank: [
         "account_balance_bands", "accounts_above_average_balance", "top_balances",
         "customer_balance_summary", "customer_display_fields", "customer_email_lookup",
