@@ -11,6 +11,7 @@ from __future__ import annotations
 from types import ModuleType
 
 from ledgerline.plans import bank, graphs, journal, ledger, maintenance, payroll, staff, transfers
+from ledgerline.streaming import jobs as streams
 
 _MODULE_JOBS: dict[ModuleType, list[str]] = {
     ledger: [
@@ -39,6 +40,10 @@ _MODULE_JOBS: dict[ModuleType, list[str]] = {
     graphs: [
         "money_flow_components", "reporting_chain", "effective_privileges",
     ],
+    streams: [
+        "ledger_stream_dedup", "ledger_stream_daily_volume", "account_balance_stream",
+        "suspicious_activity_stream", "salary_batch_stream",
+    ],
     bank: [
         "account_balance_bands", "accounts_above_average_balance", "top_balances",
         "customer_balance_summary", "customer_display_fields", "customer_email_lookup",
