@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from types import ModuleType
 
-from ledgerline.plans import bank, graphs, journal, ledger, maintenance, payroll, staff, transfers
+from ledgerline.plans import bank, graphs, journal, ledger, maintenance, models, payroll, staff, transfers
 from ledgerline.streaming import jobs as streams
 
 _MODULE_JOBS: dict[ModuleType, list[str]] = {
@@ -44,6 +44,9 @@ _MODULE_JOBS: dict[ModuleType, list[str]] = {
         "ledger_stream_dedup", "ledger_stream_daily_volume", "account_balance_stream",
         "suspicious_activity_stream", "salary_batch_stream",
     ],
+    models: [
+        "transaction_anomaly_model", "customer_activity_segments",
+    ],
     bank: [
         "account_balance_bands", "accounts_above_average_balance", "top_balances",
         "customer_balance_summary", "customer_display_fields", "customer_email_lookup",
