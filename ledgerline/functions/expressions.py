@@ -83,3 +83,8 @@ def exact_mean(c: str | Column) -> Column:
     least 18 places.  Null when there are no values.
     """
     return F.try_divide(F.sum(col(c)), F.count(col(c)))
+
+
+def format_skip_null(template: str, *parts: str | Column) -> Column:
+    """``FORMAT(template, ..)`` with ``%s`` slots, printing a null as empty text."""
+    return F.format_string(template, *[F.coalesce(col(p).cast("string"), F.lit("")) for p in parts])

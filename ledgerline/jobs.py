@@ -64,6 +64,7 @@ _MODULE_JOBS: dict[ModuleType, list[str]] = {
         "unassigned_staff", "staff_customer_name_overlap", "contact_email_union",
         "staff_listing_order", "staff_missing_contact", "monthly_salary", "staff_tenure",
         "project_name_search", "high_earner_check_option", "department_budget_from_salaries",
+        "project_deadline_extension",
     ],
 }
 

@@ -75,3 +75,34 @@ def replace_slice(table: DataFrame, in_slice: Column, replacement: DataFrame) ->
     """Delete the rows of one slice and insert its replacement."""
     kept, _ = split_where(table, in_slice)
     return kept.unionByName(replacement)
+
+
+def insert_with_defaults(table: DataFrame, rows: DataFrame, defaults: dict[str, Column]) -> DataFrame:
+    """``INSERT`` of ``rows`` naming only some columns.
+
+    A column absent from ``rows`` takes its default (or null when it has
+    none); a column present keeps its value, an explicit null included.
+    """
+    filled = []
+    for field in table.schema.fields:
+        if field.name in rows.columns:
+            filled.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            value = defaults.get(field.name, F.lit(None))
+            filled.append(value.cast(field.dataType).alias(field.name))
+    return table.unionByName(rows.select(filled))
+
+
+def update_through_view(base: DataFrame, view_predicate: Column, assignments: dict[str, Column],
+                        predicate: Column | None = None) -> DataFrame:
+    """``UPDATE view SET .. WHERE p`` on a one-table view: the base rows visible
+    in the view and matching ``p`` change; every other base row is kept."""
+    visible = false_if_null(view_predicate)
+    return update_columns(base, assignments, visible if predicate is None else visible & predicate)
+
+
+def check_option(rows: DataFrame, view_predicate: Column) -> tuple[DataFrame, DataFrame]:
+    """``WITH CHECK OPTION``: (accepted, rejected) new rows.  Unlike a table
+    check, an unknown result is rejected: a row must be visible in the view."""
+    ok = false_if_null(view_predicate)
+    return rows.where(ok), rows.where(~ok)

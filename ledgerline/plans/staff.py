@@ -23,6 +23,7 @@ from ledgerline.functions.expressions import (
     round_half_up,
     to_whole,
 )
+from ledgerline.operators.changes import check_option
 from ledgerline.operators.joins import not_in_non_null
 from ledgerline.operators.ordering import global_order
 from ledgerline.sources.tables import load
@@ -724,8 +725,11 @@ def high_earner_check_option(spark: SparkSession, data_dir: str, year: int = 202
     null salary is rejected.
     """
     (staff,) = _t(spark, data_dir, "staff")
-    out = (staff.where(F.year("hire_date") == year)
-           .withColumn("accepted", false_if_null(F.col("salary") > F.lit(floor))))
+    hires = staff.where(F.year("hire_date") == year)
+    visible = F.col("salary") > F.lit(floor)
+    accepted, rejected = check_option(hires, visible)
+    out = (accepted.withColumn("accepted", F.lit(True))
+           .unionByName(rejected.withColumn("accepted", F.lit(False))))
     return conform(out, "emp_id BIGINT, accepted BOOLEAN")
 
 
@@ -750,3 +754,33 @@ SELECT d.dept_id, d.dept_name,
   CAST(ROUND((SELECT SUM(salary) * 1.20 / COUNT(salary) FROM staff s WHERE s.dept_id = d.dept_id), 2) AS DECIMAL(12,2)) AS budget
 FROM departments d
 """
+
+
+def project_deadline_extension(spark: SparkSession, data_dir: str, min_budget: float = 50000,
+                               min_staff: int = 3, days: int = 30) -> DataFrame:
+    """Extend by ``days`` the end date of well-funded projects of well-staffed departments.
+
+    Membership (``dept_id IN (departments with more than min_staff staff)``)
+    becomes a left join to the qualifying keys with a marker, so every
+    project keeps one row and the update reads the old row.
+    """
+    projects, staff, departments = _t(spark, data_dir, "projects", "staff", "departments")
+    big = (staff.where(F.col("dept_id").isNotNull()).groupBy("dept_id").count()
+           .where(F.col("count") > min_staff).join(departments.select("dept_id"), "dept_id", "left_semi")
+           .select("dept_id", F.lit(True).alias("_big")))
+    marked = projects.join(big, "dept_id", "left")
+    qualifies = false_if_null((F.col("budget") > F.lit(min_budget)) & F.col("_big"))
+    out = marked.select("project_id",
+                        F.when(qualifies, F.date_add("end_date", days)).otherwise(F.col("end_date")).alias("end_date"),
+                        qualifies.alias("extended"))
+    return conform(out, "project_id BIGINT, end_date DATE, extended BOOLEAN")
+
+
+PROJECT_DEADLINE_EXTENSION_SQL = """
+WITH big AS (SELECT dept_id FROM staff WHERE dept_id IS NOT NULL AND dept_id IN (SELECT dept_id FROM departments)
+             GROUP BY dept_id HAVING COUNT(*) > 3)
+SELECT project_id,
+  CASE WHEN budget > 50000 AND dept_id IN (SELECT dept_id FROM big) THEN CAST(end_date + INTERVAL 30 DAY AS DATE) ELSE end_date END AS end_date,
+  COALESCE(budget > 50000 AND dept_id IN (SELECT dept_id FROM big), FALSE) AS extended
+FROM projects
+"""
