@@ -33,20 +33,31 @@ def global_order(df: DataFrame, order: list[Column], out: str = "position",
     later places skip).  A large group spans several range buckets, so it is
     numbered by several tasks; the offset of a (bucket, group) is the number
     of the group's rows in earlier buckets.
+
+    ``row_number`` needs one shuffle: each range partition is sorted locally
+    and numbered in that order.  ``rank`` needs a second one, since rows with
+    equal keys must meet in one window partition.
     """
     groups = list(partition_by or [])
     keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
-    ranged = (df.repartitionByRange(_buckets(df, buckets), *keys)
-              .withColumn("_bucket", F.spark_partition_id()))
-    sizes = ranged.groupBy("_bucket", *groups).agg(F.count(F.lit(1)).alias("_size"))
+    ranged = df.repartitionByRange(_buckets(df, buckets), *keys)
+    if method == "row_number":
+        # Sorted within the partition, the generated id counts rows in order.
+        ranged = (ranged.sortWithinPartitions(*keys)
+                  .withColumn("_bucket", F.spark_partition_id())
+                  .withColumn("_local", F.monotonically_increasing_id()
+                              - F.shiftleft(F.col("_bucket").cast("long"), 33)))
+    else:
+        ranged = ranged.withColumn("_bucket", F.spark_partition_id())
+    sizes = ranged.groupBy("_bucket", *groups).agg(
+        F.count(F.lit(1)).alias("_size"),
+        (F.min("_local") if method == "row_number" else F.lit(0)).alias("_first"))
     before = (Window.partitionBy(*groups).orderBy("_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.select(
         F.col("_bucket").alias("_o_bucket"),
         *[F.col(g).alias(f"_o_{g}") for g in groups],
-        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_bucket", *groups).orderBy(*order)
-    place = F.row_number() if method == "row_number" else F.rank()
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"), "_first")
     join_on = F.col("_bucket") == F.col("_o_bucket")
     for g in groups:
         join_on = join_on & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
@@ -58,5 +69,9 @@ def global_order(df: DataFrame, order: list[Column], out: str = "position",
         # One offset row per bucket: bounded by the bucket count.
         offsets = F.broadcast(offsets)
     joined = ranged.join(offsets, join_on).drop("_o_bucket", *[f"_o_{g}" for g in groups])
-    return (joined.withColumn(out, (F.col("_offset") + place.over(local)).cast("long"))
-            .drop("_bucket", "_offset"))
+    if method == "row_number":
+        place = F.col("_local") - F.col("_first") + 1
+    else:
+        place = F.rank().over(Window.partitionBy("_bucket", *groups).orderBy(*order))
+    return (joined.withColumn(out, (F.col("_offset") + place).cast("long"))
+            .drop("_bucket", "_offset", "_local", "_first"))

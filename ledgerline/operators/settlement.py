@@ -13,12 +13,17 @@ memory at once (``applyInPandas`` would materialise each whole group).
 
 from __future__ import annotations
 
-from decimal import Decimal
+import sys
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+# Ship the fold with the task itself, so executors need not have this package
+# installed: the module's functions are pickled by value, not by name.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FOLD_INPUT = ["source_id", "created_at", "request_id", "static_status", "amount",
               "amount_kzt_exact", "rate_found", "balance", "daily_limit_kzt", "day", "ledger_sent_kzt"]

@@ -94,7 +94,7 @@ def balance_summary(customers: DataFrame, accounts: DataFrame, fx: DataFrame) ->
 
 def customer_balance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: KZT value, customer total, share of the daily limit and rank."""
-    return balance_summary(load_distinct(spark, data_dir, "bank_customers"),
+    return balance_summary(load_distinct(spark, data_dir, "bank_customers", "full_name", "daily_limit_kzt"),
                            load(spark, data_dir, "bank_accounts"),
                            load(spark, data_dir, "fx_rates"))
 
@@ -117,7 +117,7 @@ FROM t
 
 def customer_display_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upper-cased name, its length, iin prefix, a null-tolerant label and a strict contact line."""
-    customers = load_distinct(spark, data_dir, "bank_customers")
+    customers = load_distinct(spark, data_dir, "bank_customers", "full_name", "iin", "status", "phone", "email")
     out = customers.select(
         "customer_id",
         F.upper("full_name").alias("name_upper"),
@@ -143,7 +143,7 @@ def customer_email_lookup(spark: SparkSession, data_dir: str, address: str | Non
     Without an ``address`` the job looks up the address of the customer with
     the smallest id that has one, lower-cased, as a self-contained example.
     """
-    customers = load_distinct(spark, data_dir, "bank_customers")
+    customers = load_distinct(spark, data_dir, "bank_customers", "email")
     if address is None:
         target = (customers.where(F.col("email").isNotNull())
                   .agg(F.min_by(F.lower("email"), "customer_id")).scalar())
@@ -166,7 +166,7 @@ def customer_delete_restrict(spark: SparkSession, data_dir: str, status: str = "
     ``deleted`` is the outcome of the whole statement, so it is a single
     scalar (any candidate referenced?) applied to every candidate.
     """
-    customers = load_distinct(spark, data_dir, "bank_customers")
+    customers = load_distinct(spark, data_dir, "bank_customers", "status")
     accounts = load(spark, data_dir, "bank_accounts")
     refs = accounts.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("account_count"))
@@ -223,9 +223,10 @@ def integrity_violations(customers: DataFrame, accounts: DataFrame, tx: DataFram
 
 def bank_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every violation of the bank schema's rules in the three extracts."""
-    return integrity_violations(load_distinct(spark, data_dir, "bank_customers"),
-                                load(spark, data_dir, "bank_accounts"),
-                                load_distinct(spark, data_dir, "bank_transactions"))
+    return integrity_violations(
+        load_distinct(spark, data_dir, "bank_customers", "iin", "status", "full_name"),
+        load(spark, data_dir, "bank_accounts"),
+        load_distinct(spark, data_dir, "bank_transactions", "from_account_id", "to_account_id", "currency"))
 
 
 BANK_INTEGRITY_CHECK_SQL = """

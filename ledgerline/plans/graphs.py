@@ -12,7 +12,7 @@ from ledgerline.sources.tables import load, load_distinct
 
 def money_flow_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped into rings linked by completed transfers (direction ignored)."""
-    tx = load_distinct(spark, data_dir, "bank_transactions")
+    tx = load_distinct(spark, data_dir, "bank_transactions", "from_account_id", "to_account_id", "type", "status")
     edges = (tx.where((F.col("type") == "transfer") & (F.col("status") == "completed")
                       & F.col("from_account_id").isNotNull() & F.col("to_account_id").isNotNull())
              .select(F.col("from_account_id").alias("src"), F.col("to_account_id").alias("dst")))

@@ -33,14 +33,13 @@ def daily_report(tx: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("tx_count"),
                   F.sum("amount_kzt").alias("total_volume"),
                   F.avg("amount_kzt").alias("avg_amount")))
-    # Running total over all types: per-date totals, then a cumulative sum over
-    # the (few) dates, joined back on the date.
-    per_date = daily.groupBy("date").agg(F.sum("total_volume").alias("_day_total"))
-    upto = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = per_date.select("date", F.sum("_day_total").over(upto).alias("running_total"))
+    # Running total over all types: a range frame ordered by date includes every
+    # row (of any type) dated on or before this one.  It runs over the
+    # aggregated days x types rows only, so one partition is enough.
+    upto = Window.orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     by_type = Window.partitionBy("type").orderBy("date")
     prev = F.lag("total_volume").over(by_type)
-    out = (daily.join(running, "date")
+    out = (daily.withColumn("running_total", F.sum("total_volume").over(upto))
            .withColumn("prev_day", prev)
            .withColumn("avg_amount", round_half_up("avg_amount", 6))
            .withColumn("growth", round_half_up(
@@ -51,7 +50,7 @@ def daily_report(tx: DataFrame) -> DataFrame:
 
 def daily_transaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume per transaction type with running total and growth."""
-    return daily_report(load_distinct(spark, data_dir, "bank_transactions"))
+    return daily_report(load_distinct(spark, data_dir, "bank_transactions", "created_at", "type", "amount_kzt"))
 
 
 DAILY_TRANSACTION_REPORT_SQL = """
@@ -81,7 +80,7 @@ FROM d
 
 def ledger_totals_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed outgoing rows and KZT volume per source account."""
-    tx = load_distinct(spark, data_dir, "bank_transactions")
+    tx = load_distinct(spark, data_dir, "bank_transactions", "status", "from_account_id", "amount_kzt")
     out = (tx.where((F.col("status") == "completed") & F.col("from_account_id").isNotNull())
            .groupBy("from_account_id")
            .agg(F.count(F.lit(1)).alias("tx_count"), F.sum("amount_kzt").alias("total_kzt")))
@@ -206,7 +205,7 @@ def convert_to_kzt(tx: DataFrame, fx: DataFrame) -> DataFrame:
 
 def currency_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ledger row revalued into KZT at the newest published rate."""
-    return convert_to_kzt(load_distinct(spark, data_dir, "bank_transactions"),
+    return convert_to_kzt(load_distinct(spark, data_dir, "bank_transactions", "currency", "amount"),
                           load(spark, data_dir, "fx_rates"))
 
 
@@ -221,7 +220,10 @@ FROM (SELECT DISTINCT * FROM bank_transactions) t LEFT JOIN kzt_rates r ON t.cur
 # ---------------------------------------------------------------- screening
 
 def screen(tx: DataFrame, large_over: float = 5_000_000, busy_over: int = 10) -> DataFrame:
-    """Rows flagged large, busy (hourly burst) or rapid (sub-minute repeat)."""
+    """Rows flagged large, busy (hourly burst) or rapid (sub-minute repeat).
+
+    Exact copies of a transaction in ``tx`` count and appear once.
+    """
     flagged = activity_flags(tx.select("transaction_id", "from_account_id", "created_at", "amount_kzt"),
                              busy_over=busy_over)
     out = (flagged.withColumn("large", F.coalesce(F.col("amount_kzt") > F.lit(large_over), F.lit(False)))
@@ -231,8 +233,12 @@ def screen(tx: DataFrame, large_over: float = 5_000_000, busy_over: int = 10) ->
 
 
 def suspicious_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Large amounts, hourly bursts and sub-minute repeats per source account."""
-    return screen(load_distinct(spark, data_dir, "bank_transactions"))
+    """Large amounts, hourly bursts and sub-minute repeats per source account.
+
+    Redelivered copies are dropped inside the screening windows (see
+    ``activity_flags``), so the ledger is scanned and shuffled once.
+    """
+    return screen(load(spark, data_dir, "bank_transactions"))
 
 
 SUSPICIOUS_ACTIVITY_SQL = """
@@ -270,9 +276,10 @@ def limit_usage(tx: DataFrame, accounts: DataFrame, customers: DataFrame) -> Dat
 
 def daily_limit_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """KZT sent per source account and calendar day versus the daily limit."""
-    return limit_usage(load_distinct(spark, data_dir, "bank_transactions"),
+    return limit_usage(load_distinct(spark, data_dir, "bank_transactions", "from_account_id", "created_at",
+                                     "amount_kzt"),
                        load(spark, data_dir, "bank_accounts"),
-                       load_distinct(spark, data_dir, "bank_customers"))
+                       load_distinct(spark, data_dir, "bank_customers", "daily_limit_kzt"))
 
 
 DAILY_LIMIT_USAGE_SQL = """
@@ -293,7 +300,8 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     ``percentile_approx`` keeps a mergeable sketch per group, so the ledger is
     combined map-side and only sketches are shuffled.
     """
-    tx = load_distinct(spark, data_dir, "bank_transactions").where(F.col("amount_kzt").isNotNull())
+    tx = load_distinct(spark, data_dir, "bank_transactions", "type", "amount_kzt") \
+        .where(F.col("amount_kzt").isNotNull())
     q = F.percentile_approx("amount_kzt", [0.5, 0.9, 0.99], accuracy)
     out = (tx.groupBy("type").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
            .select("type", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
@@ -303,7 +311,8 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 def approx_distinct_counterparties(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """Rows and approximate distinct recipients per sending account (HyperLogLog++)."""
-    tx = load_distinct(spark, data_dir, "bank_transactions").where(F.col("from_account_id").isNotNull())
+    tx = load_distinct(spark, data_dir, "bank_transactions", "from_account_id", "to_account_id") \
+        .where(F.col("from_account_id").isNotNull())
     out = (tx.groupBy("from_account_id")
            .agg(F.count(F.lit(1)).alias("tx_count"),
                 F.approx_count_distinct("to_account_id", rsd).alias("est"))

@@ -468,7 +468,8 @@ def salary_batch_summary(spark: SparkSession, data_dir: str, out_dir: str | None
     out = _out(spark, "salary_batch_summary", out_dir)
     ddl = "day TIMESTAMP_NTZ, salary_count BIGINT, total_salary_kzt DECIMAL(28,2)"
     stored = StoredResult(spark, f"salary_summary_{uuid.uuid4().hex[:8]}", f"{out}/summary", ddl).create()
-    return conform(stored.refresh(salary_summary(load_distinct(spark, data_dir, "bank_transactions"))), ddl)
+    return conform(stored.refresh(salary_summary(load_distinct(
+        spark, data_dir, "bank_transactions", "completed_at", "type", "amount_kzt"))), ddl)
 
 
 SALARY_BATCH_SUMMARY_SQL = """

@@ -71,7 +71,7 @@ def pay_items(items: DataFrame, accounts: DataFrame, customers: DataFrame) -> Da
 def _judged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     parsed = parse_uploads(load(spark, data_dir, "salary_batches"))
     paid = pay_items(explode_items(parsed), load(spark, data_dir, "bank_accounts"),
-                     load_distinct(spark, data_dir, "bank_customers"))
+                     load_distinct(spark, data_dir, "bank_customers", "iin"))
     return parsed, paid
 
 

@@ -74,9 +74,10 @@ def validate(prepared: DataFrame) -> DataFrame:
 def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_requests(load_distinct(spark, data_dir, "transfer_requests"),
                             load(spark, data_dir, "bank_accounts"),
-                            load_distinct(spark, data_dir, "bank_customers"),
+                            load_distinct(spark, data_dir, "bank_customers", "status", "daily_limit_kzt"),
                             load(spark, data_dir, "fx_rates"),
-                            load_distinct(spark, data_dir, "bank_transactions"))
+                            load_distinct(spark, data_dir, "bank_transactions", "from_account_id",
+                                          "created_at", "amount_kzt"))
 
 
 def transfer_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,18 +81,24 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema(name)).parquet(table_path(data_dir, name))
 
 
-def distinct_copies(df: DataFrame, name: str) -> DataFrame:
-    """Collapse exact repeated rows of an extract.
-
-    Copies of one row share their key, so de-duplicating on the key alone is
-    equivalent to a whole-row ``distinct`` but hashes one column instead of
-    all of them.  The shuffle is on a near-unique key, so it stays balanced
-    even when one account or customer owns a large share of the rows.
+def distinct_copies(df: DataFrame, name: str, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Collapse exact repeated rows of an extract, keeping ``columns``.
+
+    Copies of one row are equal in every column, so ``distinct`` over the
+    key plus the columns a job needs leaves one row per key.  It runs as a
+    hash aggregate on those columns only (map-side partial, then one shuffle),
+    so wide text columns the job never reads are neither read nor shuffled;
+    ``dropDuplicates(key)`` would instead sort both sides to keep ``first``
+    of every other column.  The shuffle is on a near-unique key set, so it
+    stays balanced even when one account owns a large share of the rows.
     """
-    keys = COPY_KEYS.get(name)
-    return df.dropDuplicates(keys) if keys else df.dropDuplicates()
+    keys = COPY_KEYS.get(name, [])
+    if not columns:
+        return df.distinct()
+    wanted = list(dict.fromkeys([*keys, *columns]))
+    return df.select(*wanted).distinct()
 
 
-def load_distinct(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an extract and collapse its exact repeats."""
-    return distinct_copies(load(spark, data_dir, name), name)
+def load_distinct(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
+    """Read an extract and collapse its exact repeats (keeping ``columns``, or all)."""
+    return distinct_copies(load(spark, data_dir, name), name, tuple(columns))

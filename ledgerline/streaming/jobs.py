@@ -32,7 +32,14 @@ LEDGER = "bank_transactions"
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_feed(spark, table_path(data_dir, name) + "*", SCHEMA_DDL[name], base_path=data_dir)
+    """The extract ``name`` of ``data_dir`` as a file stream.
+
+    ``name`` may be one Parquet file or a folder of files that keep arriving;
+    ``spark.ledgerline.stream.filesPerTrigger`` caps the files per micro-batch.
+    """
+    per_trigger = spark.conf.get("spark.ledgerline.stream.filesPerTrigger", None)
+    return read_feed(spark, table_path(data_dir, name) + "*", SCHEMA_DDL[name], base_path=data_dir,
+                     files_per_trigger=int(per_trigger) if per_trigger else None)
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -146,7 +153,7 @@ class IncrementalScreen:
             seen = (self.rows.history(spark, before_batch=batch_id)
                     .join(fresh.select("day").distinct(), "day", "left_semi").select("transaction_id"))
             fresh = fresh.join(seen, "transaction_id", "left_anti")
-        self.rows.write(fresh, batch_id)
+        self.rows.write(fresh.repartition("day"), batch_id)  # one file per day touched
         keyed = fresh.where(F.col("from_account_id").isNotNull() & F.col("day").isNotNull())
         touched = keyed.select("from_account_id", F.explode(F.array("day", F.date_add("day", 1))).alias("day")) \
             .distinct()
@@ -182,7 +189,7 @@ def salary_batch_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     """Payroll uploads processed once each as they arrive, against the stored balances."""
     out = (out_dir or run_dir(spark, "salary_batch_stream")).rstrip("/")
     accounts = load(spark, data_dir, "bank_accounts")
-    customers = load_distinct(spark, data_dir, "bank_customers")
+    customers = load_distinct(spark, data_dir, "bank_customers", "iin")
     results = UpsertLog(f"{out}/results", ["batch_id"])
     quarantine = UpsertLog(f"{out}/quarantine", ["batch_id"])
 

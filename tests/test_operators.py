@@ -94,8 +94,12 @@ def test_activity_flags_match_brute_force(spark):
         acct = rnd.choice([1, 1, 1, 2, 3, None])
         ts = None if rnd.random() < 0.03 else base + dt.timedelta(seconds=rnd.randint(0, 4 * 3600) // 20 * 20)
         rows.append((tid, acct, ts))
-    df = spark.createDataFrame(rows, "transaction_id BIGINT, from_account_id BIGINT, created_at TIMESTAMP_NTZ")
-    got = {r.transaction_id: (r.busy, r.rapid) for r in activity_flags(df, busy_over=10).collect()}
+    repeats = [rnd.choice(rows) for _ in range(40)]  # redelivered copies
+    df = spark.createDataFrame(rows + repeats,
+                               "transaction_id BIGINT, from_account_id BIGINT, created_at TIMESTAMP_NTZ")
+    out = activity_flags(df, busy_over=10).collect()
+    got = {r.transaction_id: (r.busy, r.rapid) for r in out}
+    assert len(out) == len(rows)
     assert got == _brute_flags(rows)
 
 
