@@ -22,6 +22,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Keep bucketed scans even for plain lookups, so a filter on the bucket
+    # column reads one bucket (the automatic rule would drop the pruning).
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
