@@ -13,7 +13,9 @@ limit passes, equality passes).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,16 +117,25 @@ FROM j
 """
 
 
-def settle(prepared: DataFrame) -> DataFrame:
-    """Requests settled in order per source account (see ``settle_in_order``)."""
+SETTLED_COLUMNS = "request_id BIGINT, status STRING, amount_kzt DECIMAL(18,2), balance_after DECIMAL(18,2)"
+POSTING_COLUMNS = ["source_id", "dest_id", "amount", "currency", "rate", "created_at", "description"]
+
+
+def settle(prepared: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Requests settled in order per source account (see ``settle_in_order``).
+
+    ``keep`` names extra columns of ``prepared`` to carry along, so a caller
+    that stores the result needs nothing else from the inputs.
+    """
+    extra = list(keep or [])
     with_source = prepared.where(F.col("source_id").isNotNull())
     folded = settle_in_order(with_source)
-    sourced = (with_source.select("request_id", "amount_kzt").join(folded, "request_id"))
+    sourced = with_source.select("request_id", "amount_kzt", *extra).join(folded, "request_id")
     orphan = (prepared.where(F.col("source_id").isNull())
               .select("request_id", F.col("static_status").alias("status"), "amount_kzt",
-                      F.lit(None).cast("decimal(18,2)").alias("balance_after")))
-    return conform(sourced.unionByName(orphan),
-                   "request_id BIGINT, status STRING, amount_kzt DECIMAL(18,2), balance_after DECIMAL(18,2)")
+                      F.lit(None).cast("decimal(18,2)").alias("balance_after"), *extra))
+    out = sourced.unionByName(orphan)
+    return conform(out, SETTLED_COLUMNS) if not extra else out
 
 
 def transfer_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,10 +143,13 @@ def transfer_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     return settle(_inputs(spark, data_dir))
 
 
-def post(prepared: DataFrame, settled: DataFrame, accounts: DataFrame, tx: DataFrame,
+def post(settled: DataFrame, accounts: DataFrame, tx: DataFrame,
          as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """(changed account balances, new ledger rows) for the accepted requests."""
-    accepted = (prepared.join(settled.where(F.col("status") == "OK").select("request_id"), "request_id")
+    """(changed account balances, new ledger rows) for the accepted requests.
+
+    ``settled`` is the output of ``settle(prepared, keep=POSTING_COLUMNS)``.
+    """
+    accepted = (settled.where(F.col("status") == "OK")
                 .select("request_id", "source_id", "dest_id", "amount", "currency", "rate", "amount_kzt",
                         "created_at", "description"))
     legs = accepted.select(F.explode(F.array(
@@ -162,29 +176,34 @@ def transfer_posting(spark: SparkSession, data_dir: str, out_dir: str | None = N
                      as_of: dt.datetime | None = None) -> DataFrame:
     """Post accepted transfers: new balances and new completed ledger rows, written together.
 
-    Requests already recorded in ``<out_dir>/posted_requests`` are not posted
-    again, so re-running with the same folder posts nothing twice.
+    Writes below ``out_dir``: ``settled`` (this run's decisions), ``postings``
+    (one partition per run: the new ledger rows with their request id, which
+    is also the record of what was posted) and ``accounts`` (balances after
+    posting).  Requests already in ``postings`` are not posted again, so
+    re-running with the same folder posts nothing twice: the rerun settles all
+    requests again from the same opening state, reaches the same decisions,
+    and finds every accepted request already posted.
     """
     out = (out_dir or run_dir(spark, "transfer_posting")).rstrip("/")
     stamp = as_of or dt.datetime.now().replace(microsecond=0)
-    prepared = _inputs(spark, data_dir)
-    posted_path = f"{out}/posted_requests"
+    run = uuid.uuid4().hex[:12]
+    # Settle every request from the same opening state, so a rerun reaches the
+    # same decisions, and store it with everything posting needs, so balances
+    # and ledger rows derive from one set of decisions.
+    settled = read_table(spark, write_table(settle(_inputs(spark, data_dir), keep=POSTING_COLUMNS),
+                                            f"{out}/settled-{run}"))
+    postings = f"{out}/postings"
     try:
-        done = read_table(spark, posted_path, "request_id BIGINT")
-        prepared = prepared.join(done, "request_id", "left_anti")
-    except Exception:  # first run: nothing posted yet
+        done = read_table(spark, postings).select("request_id")
+        settled = settled.join(done, "request_id", "left_anti")
+    except AnalysisException:  # first run: nothing posted yet
         pass
-    # Settle once and store it, so balances and ledger rows derive from the same decisions.
-    settled = read_table(spark, write_table(settle(prepared), f"{out}/settled"))
     accounts, tx = load(spark, data_dir, "bank_accounts"), load(spark, data_dir, "bank_transactions")
-    balances, rows = post(prepared, settled, accounts, tx, stamp)
-    rows = read_table(spark, write_table(rows, f"{out}/new_ledger_rows"))
-    balances = read_table(spark, write_table(balances, f"{out}/balance_changes"))
+    balances, rows = post(settled, accounts, tx, stamp)
+    write_table(rows.withColumn("run", F.lit(run)), postings, mode="append", partition_by=["run"])
     updated = (accounts.join(balances.select("account_id", "new_balance"), "account_id", "left")
                .withColumn("balance", F.coalesce("new_balance", "balance")).drop("new_balance"))
-    write_table(conform(updated, SCHEMA_DDL["bank_accounts"]), f"{out}/accounts")
-    write_table(rows.drop("request_id"), f"{out}/ledger", mode="append")
-    write_table(rows.select("request_id"), posted_path, mode="append")
+    write_table(conform(updated, SCHEMA_DDL["bank_accounts"]), f"{out}/accounts-{run}")
     return balances
 
 

@@ -12,7 +12,7 @@ from ledgerline.operators.journal import surviving_updates
 from ledgerline.plans.graphs import privileges_held
 from ledgerline.plans.journal import recover_balances
 from ledgerline.plans.payroll import batch_results, explode_items, parse_uploads, pay_items
-from ledgerline.plans.transfers import post, prepare_requests, settle, validate
+from ledgerline.plans.transfers import POSTING_COLUMNS, post, prepare_requests, settle, validate
 from ledgerline.sources.tables import SCHEMA_DDL
 
 T0 = dt.datetime(2025, 4, 1, 9, 0)
@@ -90,7 +90,7 @@ def test_postings_balance_and_number_above_ledger(spark):
     tables = _tables(spark, requests, [_account(1, 1), _account(2, 2, balance="500"), _account(3, 3, balance="750")],
                      [_customer(1), _customer(2), _customer(3)], ledger)
     prepared = prepare_requests(*tables)
-    balances, rows = post(prepared, settle(prepared), tables[1], tables[4], dt.datetime(2025, 4, 2))
+    balances, rows = post(settle(prepared, keep=POSTING_COLUMNS), tables[1], tables[4], dt.datetime(2025, 4, 2))
     got = {r.account_id: (r.old_balance, r.new_balance) for r in balances.collect()}
     assert got == {1: (D("1000.00"), D("900.00")), 2: (D("500.00"), D("570.00")), 3: (D("750.00"), D("780.00"))}
     assert sum(n - o for o, n in got.values()) == 0
@@ -182,3 +182,25 @@ def test_payroll_outcomes(spark):
                    3: ("Company account not found", None, None, None),
                    4: ("Insufficient company balance for batch", None, None, None),
                    5: (None, 0, 0, []), 6: ("Invalid payload", None, None, None)}
+
+
+def test_posting_twice_posts_nothing_new(spark, odd_dir):
+    import tempfile
+    from ledgerline.plans.transfers import transfer_posting
+    out = tempfile.mkdtemp(prefix="posting-")
+    first = transfer_posting(spark, odd_dir, out, as_of=dt.datetime(2026, 1, 1))
+    moved = {r.account_id: r for r in first.collect()}
+    legs = {}
+    for p in spark.read.parquet(f"{out}/postings").collect():
+        legs[p.from_account_id] = legs.get(p.from_account_id, 0) - p.amount
+        legs[p.to_account_id] = legs.get(p.to_account_id, 0) + p.amount
+    assert moved and set(moved) == set(legs) and sum(legs.values()) == 0
+    for account, delta in legs.items():
+        row = moved[account]
+        assert row.new_balance is None if row.old_balance is None else row.new_balance - row.old_balance == delta
+    second = transfer_posting(spark, odd_dir, out, as_of=dt.datetime(2026, 1, 2))
+    assert second.count() == 0
+    postings = spark.read.parquet(f"{out}/postings")
+    assert postings.select("request_id").distinct().count() == postings.count()
+    top = spark.read.parquet(f"{odd_dir}/bank_transactions.parquet").agg(F.max("transaction_id")).first()[0]
+    assert postings.agg(F.min("transaction_id")).first()[0] == top + 1
