@@ -19,6 +19,7 @@ _MODULE_JOBS: dict[ModuleType, list[str]] = {
         "ledger_distinct_kinds", "ledger_compound_filter", "account_history_lookup",
         "latest_rates", "currency_conversion", "suspicious_activity", "daily_limit_usage",
         "approx_amount_quantiles", "approx_distinct_counterparties", "approx_daily_active_accounts",
+        "customer_limit_breaches", "dormant_accounts",
     ],
     maintenance: [
         "customer_ingest", "ledger_ingest", "validated_daily_load", "department_unreferenced_delete",

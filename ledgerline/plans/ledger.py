@@ -326,3 +326,76 @@ def approx_daily_active_accounts(spark: SparkSession, data_dir: str, rsd: float
     out = tx.groupBy(F.to_date("created_at").alias("date")).agg(
         F.approx_count_distinct("from_account_id", rsd).alias("est_active"))
     return conform(out, "date DATE, est_active BIGINT")
+
+
+# ---------------------------------------------------------------- added reports
+
+def customer_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose KZT sent across all their accounts on one day exceeds their limit.
+
+    The daily limit belongs to the customer while the transfer checks count
+    spending per account, so a customer with several accounts can send more
+    than the limit in total.  All types and statuses count, as in the checks.
+    The ledger is reduced per (account, day) before joining the owners.
+    """
+    tx = load_distinct(spark, data_dir, "bank_transactions", "from_account_id", "created_at", "amount_kzt")
+    accounts = load(spark, data_dir, "bank_accounts").select(F.col("account_id").alias("from_account_id"),
+                                                             "customer_id")
+    customers = load_distinct(spark, data_dir, "bank_customers", "daily_limit_kzt")
+    per_account = (tx.where(F.col("from_account_id").isNotNull())
+                   .groupBy("from_account_id", F.to_date("created_at").alias("day"))
+                   .agg(F.sum("amount_kzt").alias("sent")))
+    out = (per_account.join(accounts, "from_account_id")
+           .groupBy("customer_id", "day")
+           .agg(F.count(F.lit(1)).alias("accounts_used"),
+                F.coalesce(F.sum("sent"), F.lit(0)).alias("sent_kzt"))
+           .join(customers, "customer_id")
+           .where(F.col("sent_kzt") > F.col("daily_limit_kzt")))
+    return conform(out, "customer_id BIGINT, day DATE, accounts_used BIGINT, sent_kzt DECIMAL(38,2), "
+                        "daily_limit_kzt DECIMAL(18,2)")
+
+
+CUSTOMER_LIMIT_BREACHES_SQL = """
+WITH t AS (SELECT DISTINCT * FROM bank_transactions), c AS (SELECT DISTINCT * FROM bank_customers),
+a AS (SELECT t.from_account_id, CAST(t.created_at AS DATE) AS day, SUM(t.amount_kzt) AS sent
+      FROM t WHERE t.from_account_id IS NOT NULL GROUP BY 1, 2)
+SELECT b.customer_id, a.day, COUNT(*) AS accounts_used, CAST(COALESCE(SUM(a.sent), 0) AS DECIMAL(38,2)) AS sent_kzt,
+       c.daily_limit_kzt
+FROM a JOIN bank_accounts b ON b.account_id = a.from_account_id JOIN c ON c.customer_id = b.customer_id
+GROUP BY b.customer_id, a.day, c.daily_limit_kzt
+HAVING COALESCE(SUM(a.sent), 0) > c.daily_limit_kzt
+"""
+
+
+def dormant_accounts(spark: SparkSession, data_dir: str, days: int = 90,
+                     as_of: dt.datetime | None = None) -> DataFrame:
+    """Active accounts with no ledger row, sent or received, in the ``days`` before ``as_of``.
+
+    Without ``as_of`` the newest creation time in the ledger is used (one
+    scalar aggregate).  ``last_activity`` is the account's latest row at or
+    before ``as_of``, null if it never appears.
+    """
+    tx = load(spark, data_dir, "bank_transactions")
+    edge = F.lit(as_of).cast("timestamp_ntz") if as_of else tx.agg(F.max("created_at")).scalar()
+    touched = (tx.where(F.col("created_at") <= edge)
+               .select(F.explode(F.array("from_account_id", "to_account_id")).alias("account_id"), "created_at")
+               .where(F.col("account_id").isNotNull())
+               .groupBy("account_id").agg(F.max("created_at").alias("last_activity")))
+    accounts = load(spark, data_dir, "bank_accounts").where(F.col("is_active"))
+    out = (accounts.join(touched, "account_id", "left")
+           .where(F.col("last_activity").isNull()
+                  | (F.col("last_activity") < edge - F.expr(f"INTERVAL {int(days)} DAYS"))))
+    return conform(out, "account_id BIGINT, customer_id BIGINT, currency STRING, balance DECIMAL(18,2), "
+                        "last_activity TIMESTAMP_NTZ")
+
+
+DORMANT_ACCOUNTS_SQL = """
+WITH edge AS (SELECT MAX(created_at) AS e FROM bank_transactions),
+legs AS (SELECT from_account_id AS account_id, created_at FROM bank_transactions
+         UNION ALL SELECT to_account_id, created_at FROM bank_transactions),
+last AS (SELECT account_id, MAX(created_at) AS last_activity FROM legs, edge
+         WHERE account_id IS NOT NULL AND created_at <= edge.e GROUP BY account_id)
+SELECT a.account_id, a.customer_id, a.currency, a.balance, l.last_activity
+FROM bank_accounts a LEFT JOIN last l ON l.account_id = a.account_id, edge
+WHERE a.is_active AND (l.last_activity IS NULL OR l.last_activity < edge.e - INTERVAL 90 DAY)
+"""
