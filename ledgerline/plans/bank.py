@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import concat_skip_null, conform, round_half_up
-from ledgerline.operators.integrity import (
-    orphan_references,
-    rule_violations,
-    shared_value_violations,
-)
+from ledgerline.operators.integrity import rule_violations
 from ledgerline.operators.ordering import global_order
 from ledgerline.operators.rates import with_rate
 from ledgerline.plans.ledger import KZT_RATES_CTE
@@ -194,30 +190,39 @@ VALID_CURRENCIES = ["KZT", "USD", "EUR", "RUB"]
 def integrity_violations(customers: DataFrame, accounts: DataFrame, tx: DataFrame) -> DataFrame:
     """``(table_name, rule, row_key)`` for every broken key, check, reference
     and type limit of the bank schema.  A null passes a check.
+
+    Each table is judged in one pass: uniqueness as a window over the value,
+    references as left joins to the distinct parent keys, then all of the
+    table's rules in a single ``rule_violations`` projection.
     """
-    cust = rule_violations(customers, "bank_customers", "customer_id", [
+    by_iin = Window.partitionBy("iin")
+    cust = customers.withColumn(
+        "_iin_shared", F.col("iin").isNotNull() & (F.min("customer_id").over(by_iin) != F.max("customer_id").over(by_iin)))
+    cust_rules = rule_violations(cust, "bank_customers", "customer_id", [
+        ("iin_unique", F.col("_iin_shared")),
         ("iin_format", ~F.col("iin").rlike("^[0-9]{12}$")),
         ("status_check", ~F.col("status").isin(*VALID_CUSTOMER_STATUSES)),
         ("name_not_null", F.col("full_name").isNull()),
     ])
-    shared_iin = shared_value_violations(customers, "bank_customers", "customer_id", "iin", "iin_unique")
-    acct = rule_violations(accounts, "bank_accounts", "account_id", [
+    owners = customers.select(F.col("customer_id").alias("_owner")).distinct()
+    by_number = Window.partitionBy("account_number")
+    acct = (accounts.join(owners, F.col("customer_id") == F.col("_owner"), "left")
+            .withColumn("_number_shared", F.col("account_number").isNotNull()
+                        & (F.min("account_id").over(by_number) != F.max("account_id").over(by_number))))
+    acct_rules = rule_violations(acct, "bank_accounts", "account_id", [
         ("currency_check", ~F.col("currency").isin(*VALID_CURRENCIES)),
+        ("customer_fk", F.col("customer_id").isNotNull() & F.col("_owner").isNull()),
+        ("number_unique", F.col("_number_shared")),
     ])
-    shared_number = shared_value_violations(accounts, "bank_accounts", "account_id",
-                                            "account_number", "number_unique")
-    cust_fk = orphan_references(accounts, "bank_accounts", "account_id", "customer_id",
-                                customers, "customer_id", "customer_fk")
-    from_fk = orphan_references(tx, "bank_transactions", "transaction_id", "from_account_id",
-                                accounts, "account_id", "from_fk")
-    to_fk = orphan_references(tx, "bank_transactions", "transaction_id", "to_account_id",
-                              accounts, "account_id", "to_fk")
-    ledger = rule_violations(tx, "bank_transactions", "transaction_id", [
+    ids = accounts.select("account_id").distinct()
+    ledger = (tx.join(ids.select(F.col("account_id").alias("_src")), F.col("from_account_id") == F.col("_src"), "left")
+              .join(ids.select(F.col("account_id").alias("_dst")), F.col("to_account_id") == F.col("_dst"), "left"))
+    ledger_rules = rule_violations(ledger, "bank_transactions", "transaction_id", [
+        ("from_fk", F.col("from_account_id").isNotNull() & F.col("_src").isNull()),
+        ("to_fk", F.col("to_account_id").isNotNull() & F.col("_dst").isNull()),
         ("currency_length", F.length("currency") > 3),
     ])
-    out = (cust.unionByName(shared_iin).unionByName(acct).unionByName(shared_number)
-           .unionByName(cust_fk).unionByName(from_fk).unionByName(to_fk).unionByName(ledger)
-           .distinct())
+    out = cust_rules.unionByName(acct_rules).unionByName(ledger_rules).distinct()
     return conform(out, "table_name STRING, rule STRING, row_key BIGINT")
 
 
