@@ -7,7 +7,7 @@ so a rule whose test is unknown (null) passes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,13 +27,10 @@ def shared_value_violations(df: DataFrame, table: str, key: str, column: str,
                             rule: str) -> DataFrame:
     """Rows whose non-null ``column`` value is held by more than one ``key``.
 
-    One shuffle by the value; a value is shared when the smallest and
-    largest key holding it differ, which needs no distinct count.
+    A value is shared when the smallest and largest key holding it differ,
+    which needs no distinct count (see ``with_shared_flag``).
     """
-    w = Window.partitionBy(column)
-    return (df.where(F.col(column).isNotNull())
-            .select(key, (F.min(key).over(w) != F.max(key).over(w)).alias("_shared"))
-            .where("_shared")
+    return (with_shared_flag(df, column, key, "_shared").where("_shared")
             .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
                     F.col(key).alias("row_key")))
 
@@ -53,3 +50,18 @@ def orphan_references(child: DataFrame, table: str, key: str, ref: str, parent:
             .join(parents, F.col(ref) == F.col("_pk"), "left_anti")
             .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
                     F.col(key).alias("row_key")))
+
+
+def with_shared_flag(df: DataFrame, column: str, key: str, out: str) -> DataFrame:
+    """Add boolean ``out``: the row's non-null ``column`` value is held by more
+    than one ``key``.
+
+    A partial/final aggregate of the smallest and largest key per value is
+    joined back on the value, so a value held by a large share of the rows is
+    combined map-side rather than gathered into one window partition.
+    """
+    spread = (df.where(F.col(column).isNotNull()).groupBy(column)
+              .agg((F.min(key) != F.max(key)).alias(out))
+              .withColumnRenamed(column, f"_v_{column}"))
+    return (df.join(spread, F.col(column) == F.col(f"_v_{column}"), "left")
+            .withColumn(out, F.coalesce(F.col(out), F.lit(False))).drop(f"_v_{column}"))

@@ -75,3 +75,49 @@ def global_order(df: DataFrame, order: list[Column], out: str = "position",
         place = F.rank().over(Window.partitionBy("_bucket", *groups).orderBy(*order))
     return (joined.withColumn(out, (F.col("_offset") + place).cast("long"))
             .drop("_bucket", "_offset", "_local", "_first"))
+
+
+def global_rank(df: DataFrame, keys: list[str], descending: list[bool] | None = None,
+                nulls_first: list[bool] | None = None, out: str = "rank",
+                partition_by: list[str] | None = None, buckets: int | None = None) -> DataFrame:
+    """Add ``out``: 1 + the number of rows (of the same group) ordered before
+    this row's key, so equal keys share a rank and later ranks skip.
+
+    Ties are counted, not sorted: each distinct (group, key) is counted with a
+    map-side partial aggregate, the small table of distinct keys is placed by
+    the cumulative counts of earlier keys (range buckets plus offsets, as in
+    ``global_order``), and ranks are joined back on the key.  A key shared by
+    a large share of the rows therefore costs one count, and the join back is
+    split across tasks by adaptive skew handling.
+    """
+    groups = list(partition_by or [])
+    desc = list(descending or [False] * len(keys))
+    nfirst = list(nulls_first or [not d for d in desc])
+    order = []
+    for k, d, nf in zip(keys, desc, nfirst):
+        c = F.col(k)
+        order.append((c.desc_nulls_first() if nf else c.desc_nulls_last()) if d
+                     else (c.asc_nulls_first() if nf else c.asc_nulls_last()))
+    counts = df.groupBy(*groups, *keys).agg(F.count(F.lit(1)).alias("_n"))
+    sort_keys = [F.col(g).asc_nulls_first() for g in groups] + order
+    ranged = (counts.repartitionByRange(_buckets(df, buckets), *sort_keys)
+              .withColumn("_bucket", F.spark_partition_id()))
+    sizes = ranged.groupBy("_bucket", *groups).agg(F.sum("_n").alias("_size"))
+    before_bucket = (Window.partitionBy(*groups).orderBy("_bucket")
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select(F.col("_bucket").alias("_o_bucket"), *[F.col(g).alias(f"_o_{g}") for g in groups],
+                           F.coalesce(F.sum("_size").over(before_bucket), F.lit(0)).alias("_offset"))
+    join_on = F.col("_bucket") == F.col("_o_bucket")
+    for g in groups:
+        join_on = join_on & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
+    offsets = broadcast_if_small(offsets) if groups else F.broadcast(offsets)
+    before_key = (Window.partitionBy("_bucket", *groups).orderBy(*order)
+                  .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = (ranged.join(offsets, join_on)
+             .withColumn(out, (F.col("_offset") + F.coalesce(F.sum("_n").over(before_key), F.lit(0)) + 1)
+                         .cast("long"))
+             .select(*[F.col(c).alias(f"_r_{c}") for c in groups + keys], out))
+    match = F.lit(True)
+    for c in groups + keys:
+        match = match & F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+    return df.join(ranks, match).drop(*[f"_r_{c}" for c in groups + keys])

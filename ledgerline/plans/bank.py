@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import concat_skip_null, conform, round_half_up
-from ledgerline.operators.integrity import rule_violations
-from ledgerline.operators.ordering import global_order
+from ledgerline.operators.integrity import rule_violations, with_shared_flag
+from ledgerline.operators.ordering import global_order, global_rank
 from ledgerline.operators.rates import with_rate
 from ledgerline.plans.ledger import KZT_RATES_CTE
 from ledgerline.sources.tables import load, load_distinct
@@ -81,8 +81,7 @@ def balance_summary(customers: DataFrame, accounts: DataFrame, fx: DataFrame) ->
                          F.when(F.col("daily_limit_kzt") != 0, F.col("daily_limit_kzt")))
     with_totals = (owned.join(totals, "customer_id")
                    .withColumn("daily_limit_percent", round_half_up(share, 2)))
-    out = global_order(with_totals, [F.col("total_balance_kzt").desc_nulls_first()],
-                       out="rank", method="rank")
+    out = global_rank(with_totals, ["total_balance_kzt"], descending=[True], nulls_first=[True], out="rank")
     return conform(out, "customer_id BIGINT, full_name STRING, account_number STRING, currency STRING, "
                         "balance DECIMAL(18,2), balance_kzt DECIMAL(38,8), "
                         "total_balance_kzt DECIMAL(38,8), daily_limit_percent DECIMAL(38,2), rank INT")
@@ -191,13 +190,11 @@ def integrity_violations(customers: DataFrame, accounts: DataFrame, tx: DataFram
     """``(table_name, rule, row_key)`` for every broken key, check, reference
     and type limit of the bank schema.  A null passes a check.
 
-    Each table is judged in one pass: uniqueness as a window over the value,
-    references as left joins to the distinct parent keys, then all of the
-    table's rules in a single ``rule_violations`` projection.
+    Each table is judged in one pass: uniqueness as an aggregate per value
+    joined back, references as left joins to the distinct parent keys, then
+    all of the table's rules in a single ``rule_violations`` projection.
     """
-    by_iin = Window.partitionBy("iin")
-    cust = customers.withColumn(
-        "_iin_shared", F.col("iin").isNotNull() & (F.min("customer_id").over(by_iin) != F.max("customer_id").over(by_iin)))
+    cust = with_shared_flag(customers, "iin", "customer_id", "_iin_shared")
     cust_rules = rule_violations(cust, "bank_customers", "customer_id", [
         ("iin_unique", F.col("_iin_shared")),
         ("iin_format", ~F.col("iin").rlike("^[0-9]{12}$")),
@@ -205,10 +202,8 @@ def integrity_violations(customers: DataFrame, accounts: DataFrame, tx: DataFram
         ("name_not_null", F.col("full_name").isNull()),
     ])
     owners = customers.select(F.col("customer_id").alias("_owner")).distinct()
-    by_number = Window.partitionBy("account_number")
-    acct = (accounts.join(owners, F.col("customer_id") == F.col("_owner"), "left")
-            .withColumn("_number_shared", F.col("account_number").isNotNull()
-                        & (F.min("account_id").over(by_number) != F.max("account_id").over(by_number))))
+    acct = with_shared_flag(accounts.join(owners, F.col("customer_id") == F.col("_owner"), "left"),
+                            "account_number", "account_id", "_number_shared")
     acct_rules = rule_violations(acct, "bank_accounts", "account_id", [
         ("currency_check", ~F.col("currency").isin(*VALID_CURRENCIES)),
         ("customer_fk", F.col("customer_id").isNotNull() & F.col("_owner").isNull()),

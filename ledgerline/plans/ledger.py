@@ -235,10 +235,12 @@ def screen(tx: DataFrame, large_over: float = 5_000_000, busy_over: int = 10) ->
 def suspicious_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Large amounts, hourly bursts and sub-minute repeats per source account.
 
-    Redelivered copies are dropped inside the screening windows (see
-    ``activity_flags``), so the ledger is scanned and shuffled once.
+    Copies are collapsed first by a ``distinct`` whose map-side partial
+    aggregate shrinks any group of copies before it is shuffled, however
+    many there are; the screening windows then shuffle distinct rows only.
     """
-    return screen(load(spark, data_dir, "bank_transactions"))
+    return screen(load_distinct(spark, data_dir, "bank_transactions", "from_account_id", "created_at",
+                                "amount_kzt"))
 
 
 SUSPICIOUS_ACTIVITY_SQL = """

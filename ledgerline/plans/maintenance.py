@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import conform, false_if_null, normalised_text, round_half_up
 from ledgerline.operators.changes import set_null_where_in, split_where, update_by_key, update_columns
+from ledgerline.operators.integrity import with_shared_flag
 from ledgerline.operators.layout import write_bucketed, write_clustered, write_partitioned
 from ledgerline.operators.materialize import StoredResult
 from ledgerline.plans.staff import DEPARTMENT_SUMMARY_SQL, department_summary
@@ -52,14 +53,11 @@ def ingest_customers(customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``iin_shared`` (another customer_id has the same iin; all of them are
     bad), ``status_check`` (status present but not a known value).
     """
-    from pyspark.sql import Window
-    w = Window.partitionBy("iin")
-    shared = (F.col("iin").isNotNull()
-              & (F.min("customer_id").over(w) != F.max("customer_id").over(w)))
+    customers = with_shared_flag(customers, "iin", "customer_id", "_iin_shared")
     reasons = [("iin_format", ~F.coalesce(F.col("iin").rlike("^[0-9]{12}$"), F.lit(False))),
-               ("iin_shared", shared),
+               ("iin_shared", F.col("_iin_shared")),
                ("status_check", F.col("status").isNotNull() & ~F.col("status").isin(*VALID_CUSTOMER_STATUSES))]
-    judged = customers.withColumn("reason", _first_reason(reasons))
+    judged = customers.withColumn("reason", _first_reason(reasons)).drop("_iin_shared")
     clean = (judged.where(F.col("reason").isNull()).drop("reason")
              .withColumn("full_name", F.trim("full_name"))
              .withColumn("email", F.lower(F.trim("email"))))

@@ -25,7 +25,7 @@ from ledgerline.functions.expressions import (
 )
 from ledgerline.operators.changes import check_option
 from ledgerline.operators.joins import not_in_non_null
-from ledgerline.operators.ordering import global_order
+from ledgerline.operators.ordering import global_order, global_rank
 from ledgerline.sources.tables import load
 
 
@@ -377,14 +377,14 @@ FROM projects p LEFT JOIN departments d ON p.dept_id = d.dept_id WHERE p.budget
 def employee_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average hours per timesheet line and salary rank within the department.
 
-    The rank is computed with range buckets over (dept_id, salary), so the
-    largest department is ranked by several tasks, not one.
+    The rank counts distinct (dept_id, salary) keys and places them by
+    cumulative counts, so neither a large department nor a common salary is
+    ranked by one task.
     """
     staff, assignments = _t(spark, data_dir, "staff", "assignments")
     hours = assignments.groupBy("employee_id").agg(exact_mean("hours_worked").alias("mean_hours"))
-    ranked = global_order(staff.where(F.col("dept_id").isNotNull() & F.col("salary").isNotNull()),
-                          [F.col("salary").desc()], out="salary_rank_in_dept", method="rank",
-                          partition_by=["dept_id"])
+    ranked = global_rank(staff.where(F.col("dept_id").isNotNull() & F.col("salary").isNotNull()),
+                         ["salary"], descending=[True], out="salary_rank_in_dept", partition_by=["dept_id"])
     unranked = (staff.where(F.col("dept_id").isNull() | F.col("salary").isNull())
                 .withColumn("salary_rank_in_dept", F.lit(1).cast("long")))
     out = (ranked.unionByName(unranked)

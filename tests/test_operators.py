@@ -28,7 +28,7 @@ from ledgerline.operators.changes import (
     update_through_view,
 )
 from ledgerline.operators.integrity import duplicate_key_violations, rule_violations
-from ledgerline.operators.ordering import global_order
+from ledgerline.operators.ordering import global_order, global_rank
 from ledgerline.operators.rates import latest_rates, rates_into
 from ledgerline.operators.windows import activity_flags
 
@@ -163,3 +163,17 @@ def test_rules_null_passes(spark):
     assert sorted((r.rule, r.row_key) for r in got.collect()) == [("age_range", 1), ("salary_positive", 2)]
     keys = spark.createDataFrame([(1,), (1,), (None,), (2,)], "id INT")
     assert [r.row_key for r in duplicate_key_violations(keys, "t", "id", "pk").collect()] == [1]
+
+
+def test_global_rank_counts_ties(spark):
+    rnd = random.Random(4)
+    # a third of the rows share one value, as a hot key would
+    rows = [(i, rnd.choice([None, 1, 2]), 7 if i % 3 == 0 else rnd.choice([None] + list(range(30))))
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "id BIGINT, g INT, v INT")
+    for groups in ([], ["g"]):
+        got = {r.id: r.rank for r in global_rank(df, ["v"], descending=[True], nulls_first=[True],
+                                                 partition_by=groups, buckets=5).collect()}
+        want = {r.id: r.rank for r in df.select("id", F.rank().over(
+            Window.partitionBy(*groups).orderBy(F.col("v").desc_nulls_first())).alias("rank")).collect()}
+        assert got == want
