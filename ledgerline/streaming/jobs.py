@@ -9,7 +9,7 @@ data_dir)`` functions run the stream over everything available
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import conform
@@ -47,23 +47,46 @@ def _run(query_builder, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-# ---------------------------------------------------------------- dedup
+# ---------------------------------------------------------------- intake
 
-def dedup_stream(feed: DataFrame, sink: str, checkpoint: str) -> None:
-    """Append each transaction once; later redeliveries are dropped by key.
+class LedgerIntake:
+    """Stores each transaction of the feed once, whenever its copies arrive.
 
-    The dedup state holds keys only (RocksDB-backed when configured); the
-    file sink's commit log makes the appends exactly-once across restarts.
+    Per micro-batch: copies are collapsed with ``distinct`` (a map-side
+    partial aggregate, so even a row repeated a million times costs one row
+    after the first stage), ids already stored are dropped by an anti join
+    that reads only the creation days present in the batch (a redelivered
+    copy has the same creation day), and the new rows are written into their
+    (day, micro-batch) partitions.  No streaming state grows with the number
+    of transactions, and a replayed micro-batch rewrites exactly its own
+    partitions from the same inputs.
     """
-    _run(feed.dropDuplicates(["transaction_id"]).writeStream.format("parquet")
-         .option("path", sink).outputMode("append"), checkpoint)
+
+    def __init__(self, out: str):
+        self.rows = UpsertLog(f"{out}/clean", ["transaction_id"], partition_by=["day"])
+
+    def take(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's new transactions and return them (read back)."""
+        spark = batch.sparkSession
+        fresh = batch.distinct().withColumn("day", F.to_date("created_at"))
+        if self.rows.exists(spark):
+            seen = (self.rows.history(spark, before_batch=batch_id)
+                    .join(fresh.select("day").distinct(), "day", "left_semi").select("transaction_id"))
+            fresh = fresh.join(seen, "transaction_id", "left_anti")
+        self.rows.write(fresh.repartition("day"), batch_id)
+        return (self.rows.history(spark).where(F.col("micro_batch") == batch_id)
+                .drop("micro_batch"))
+
+    def stored(self, spark: SparkSession, upto_batch: int | None = None) -> DataFrame:
+        return self.rows.history(spark, upto_batch=upto_batch).drop("micro_batch")
 
 
 def ledger_stream_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ledger feed passed through once per transaction id."""
     out = (out_dir or run_dir(spark, "ledger_stream_dedup")).rstrip("/")
-    dedup_stream(_feed(spark, data_dir, LEDGER), f"{out}/clean", f"{out}/_checkpoint")
-    return conform(read_table(spark, f"{out}/clean", SCHEMA_DDL[LEDGER]), SCHEMA_DDL[LEDGER])
+    intake = LedgerIntake(out)
+    _run(_feed(spark, data_dir, LEDGER).writeStream.foreachBatch(intake.take), f"{out}/_checkpoint")
+    return conform(intake.stored(spark), SCHEMA_DDL[LEDGER])
 
 
 LEDGER_STREAM_DEDUP_SQL = "SELECT DISTINCT * FROM bank_transactions"
@@ -71,20 +94,28 @@ LEDGER_STREAM_DEDUP_SQL = "SELECT DISTINCT * FROM bank_transactions"
 
 # ---------------------------------------------------------------- keyed totals
 
-def _upsert_stream(aggregated: DataFrame, log: UpsertLog, checkpoint: str) -> None:
-    _run(aggregated.writeStream.outputMode("update")
-         .foreachBatch(lambda batch, batch_id: log.write(batch, batch_id)), checkpoint)
-
-
 def ledger_stream_daily_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count and KZT volume per creation day and type, maintained as rows arrive."""
+    """Count and KZT volume per creation day and type, maintained as rows arrive.
+
+    Each micro-batch recomputes the totals of the (day, type) pairs its new
+    rows touch from the stored rows of those days, and upserts them.
+    """
     out = (out_dir or run_dir(spark, "ledger_stream_daily_volume")).rstrip("/")
-    totals = (_feed(spark, data_dir, LEDGER).dropDuplicates(["transaction_id"])
-              .groupBy(F.to_date("created_at").alias("date"), "type")
-              .agg(F.count(F.lit(1)).alias("tx_count"), F.sum("amount_kzt").alias("total_kzt")))
-    log = UpsertLog(f"{out}/daily_volume", ["date", "type"])
-    _upsert_stream(totals, log, f"{out}/_checkpoint")
-    return conform(log.read(spark), "date DATE, type STRING, tx_count BIGINT, total_kzt DECIMAL(28,2)")
+    intake = LedgerIntake(out)
+    totals = UpsertLog(f"{out}/daily_volume", ["date", "type"])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        new = intake.take(batch, batch_id)
+        touched = new.select("day", "type").distinct()
+        stored = intake.stored(batch.sparkSession, upto_batch=batch_id)
+        pairs = touched.withColumnRenamed("day", "_d").withColumnRenamed("type", "_ty")
+        recomputed = stored.join(pairs, (F.col("day") == F.col("_d")) & F.col("type").eqNullSafe(F.col("_ty")),
+                                 "left_semi")
+        totals.write(recomputed.groupBy(F.col("day").alias("date"), "type")
+                     .agg(F.count(F.lit(1)).alias("tx_count"), F.sum("amount_kzt").alias("total_kzt")), batch_id)
+
+    _run(_feed(spark, data_dir, LEDGER).writeStream.foreachBatch(update), f"{out}/_checkpoint")
+    return conform(totals.read(spark), "date DATE, type STRING, tx_count BIGINT, total_kzt DECIMAL(28,2)")
 
 
 LEDGER_STREAM_DAILY_VOLUME_SQL = """
@@ -95,21 +126,43 @@ FROM (SELECT DISTINCT * FROM bank_transactions) t GROUP BY 1, 2
 
 
 def account_balance_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per-account inflow, outflow and net of completed rows, upserted as rows arrive."""
+    """Per-account inflow, outflow and net of completed rows, upserted as rows arrive.
+
+    Each micro-batch adds its new completed rows to the totals stored before
+    it (read for the touched accounts only) and upserts the sums; replaying a
+    batch starts again from the same earlier totals.
+    """
     out = (out_dir or run_dir(spark, "account_balance_stream")).rstrip("/")
-    done = (_feed(spark, data_dir, LEDGER)
-            .where((F.col("status") == "completed") & F.col("amount").isNotNull())
-            .dropDuplicates(["transaction_id"]))
-    legs = done.select(F.explode(F.array(
-        F.struct(F.col("to_account_id").alias("account_id"), F.col("amount").alias("inflow"),
-                 F.lit(0).cast("decimal(18,2)").alias("outflow")),
-        F.struct(F.col("from_account_id").alias("account_id"), F.lit(0).cast("decimal(18,2)").alias("inflow"),
-                 F.col("amount").alias("outflow")))).alias("leg")).select("leg.*") \
-        .where(F.col("account_id").isNotNull())
-    totals = legs.groupBy("account_id").agg(F.sum("inflow").alias("inflow"), F.sum("outflow").alias("outflow"))
-    log = UpsertLog(f"{out}/balances", ["account_id"])
-    _upsert_stream(totals, log, f"{out}/_checkpoint")
-    result = log.read(spark).withColumn("net", F.col("inflow") - F.col("outflow"))
+    intake = LedgerIntake(out)
+    totals = UpsertLog(f"{out}/balances", ["account_id"])
+    zero = F.lit(0).cast("decimal(28,2)")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark_ = batch.sparkSession
+        new = intake.take(batch, batch_id).where((F.col("status") == "completed") & F.col("amount").isNotNull())
+        legs = new.select(F.explode(F.array(
+            F.struct(F.col("to_account_id").alias("account_id"), F.col("amount").alias("inflow"),
+                     F.lit(0).cast("decimal(18,2)").alias("outflow")),
+            F.struct(F.col("from_account_id").alias("account_id"), F.lit(0).cast("decimal(18,2)").alias("inflow"),
+                     F.col("amount").alias("outflow")))).alias("leg")).select("leg.*") \
+            .where(F.col("account_id").isNotNull())
+        added = legs.groupBy("account_id").agg(F.sum("inflow").alias("d_in"), F.sum("outflow").alias("d_out"))
+        if totals.exists(spark_) and totals.history(spark_, before_batch=batch_id).limit(1).count():
+            newest = Window.partitionBy("account_id").orderBy(F.col("micro_batch").desc())
+            before = (totals.history(spark_, before_batch=batch_id)
+                      .join(added.select("account_id"), "account_id", "left_semi")
+                      .withColumn("_rn", F.row_number().over(newest)).where("_rn = 1")
+                      .select("account_id", "inflow", "outflow"))
+            merged = added.join(before, "account_id", "left")
+        else:
+            merged = added.withColumn("inflow", zero).withColumn("outflow", zero)
+        totals.write(merged.select("account_id",
+                                   (F.coalesce("inflow", zero) + F.col("d_in")).cast("decimal(28,2)").alias("inflow"),
+                                   (F.coalesce("outflow", zero) + F.col("d_out")).cast("decimal(28,2)")
+                                   .alias("outflow")), batch_id)
+
+    _run(_feed(spark, data_dir, LEDGER).writeStream.foreachBatch(update), f"{out}/_checkpoint")
+    result = totals.read(spark).withColumn("net", F.col("inflow") - F.col("outflow"))
     return conform(result, "account_id BIGINT, inflow DECIMAL(28,2), outflow DECIMAL(28,2), net DECIMAL(28,2)")
 
 
@@ -148,7 +201,7 @@ class IncrementalScreen:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = (batch.select("transaction_id", "from_account_id", "created_at", "amount_kzt")
-                 .dropDuplicates(["transaction_id"]).withColumn("day", F.to_date("created_at")))
+                 .distinct().withColumn("day", F.to_date("created_at")))
         if self.rows.exists(spark):
             seen = (self.rows.history(spark, before_batch=batch_id)
                     .join(fresh.select("day").distinct(), "day", "left_semi").select("transaction_id"))
