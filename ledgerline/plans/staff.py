@@ -176,7 +176,11 @@ def dept_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     Staff and projects are aggregated separately before joining the
     department, so neither side multiplies the other.
     """
-    departments, staff, projects = _t(spark, data_dir, "departments", "staff", "projects")
+    return dashboard(*_t(spark, data_dir, "departments", "staff", "projects"))
+
+
+def dashboard(departments: DataFrame, staff: DataFrame, projects: DataFrame) -> DataFrame:
+    """Per department: head count, average salary, projects, budget and budget per head."""
     out = (departments
            .join(_staff_per_department(staff), "dept_id", "left")
            .join(_projects_per_department(projects), "dept_id", "left")
