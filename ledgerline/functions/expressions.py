@@ -88,3 +88,8 @@ def exact_mean(c: str | Column) -> Column:
 def format_skip_null(template: str, *parts: str | Column) -> Column:
     """``FORMAT(template, ..)`` with ``%s`` slots, printing a null as empty text."""
     return F.format_string(template, *[F.coalesce(col(p).cast("string"), F.lit("")) for p in parts])
+
+
+# Exactly twelve ASCII digits.  \A and \z anchor the whole text (Java's "$"
+# would also accept a trailing line break).
+IIN_PATTERN = r"\A[0-9]{12}\z"

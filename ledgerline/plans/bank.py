@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import concat_skip_null, conform, round_half_up
+from ledgerline.functions.expressions import IIN_PATTERN, concat_skip_null, conform, round_half_up
 from ledgerline.operators.integrity import rule_violations, with_shared_flag
 from ledgerline.operators.ordering import global_order, global_rank
 from ledgerline.operators.rates import with_rate
@@ -197,7 +197,7 @@ def integrity_violations(customers: DataFrame, accounts: DataFrame, tx: DataFram
     cust = with_shared_flag(customers, "iin", "customer_id", "_iin_shared")
     cust_rules = rule_violations(cust, "bank_customers", "customer_id", [
         ("iin_unique", F.col("_iin_shared")),
-        ("iin_format", ~F.col("iin").rlike("^[0-9]{12}$")),
+        ("iin_format", ~F.col("iin").rlike(IIN_PATTERN)),
         ("status_check", ~F.col("status").isin(*VALID_CUSTOMER_STATUSES)),
         ("name_not_null", F.col("full_name").isNull()),
     ])

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import conform, false_if_null, normalised_text, round_half_up
+from ledgerline.functions.expressions import IIN_PATTERN, conform, false_if_null, normalised_text, round_half_up
 from ledgerline.operators.changes import set_null_where_in, split_where, update_by_key, update_columns
 from ledgerline.operators.integrity import with_shared_flag
 from ledgerline.operators.layout import write_bucketed, write_clustered, write_partitioned
@@ -54,7 +54,7 @@ def ingest_customers(customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     bad), ``status_check`` (status present but not a known value).
     """
     customers = with_shared_flag(customers, "iin", "customer_id", "_iin_shared")
-    reasons = [("iin_format", ~F.coalesce(F.col("iin").rlike("^[0-9]{12}$"), F.lit(False))),
+    reasons = [("iin_format", ~F.coalesce(F.col("iin").rlike(IIN_PATTERN), F.lit(False))),
                ("iin_shared", F.col("_iin_shared")),
                ("status_check", F.col("status").isNotNull() & ~F.col("status").isin(*VALID_CUSTOMER_STATUSES))]
     judged = customers.withColumn("reason", _first_reason(reasons)).drop("_iin_shared")
