@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import IIN_PATTERN, concat_skip_null, conform, round_half_up
+from ledgerline.functions.sqltext import exact_div_round
 from ledgerline.operators.integrity import rule_violations, with_shared_flag
 from ledgerline.operators.ordering import global_order, global_rank
 from ledgerline.operators.rates import with_rate
@@ -33,14 +34,18 @@ def accounts_above_average_balance(spark: SparkSession, data_dir: str,
                                    currency: str = "KZT") -> DataFrame:
     """Accounts in ``currency`` above that currency's average balance (scalar subquery)."""
     accounts = load(spark, data_dir, "bank_accounts").where(F.col("currency") == currency)
-    average = accounts.agg(F.avg("balance")).scalar()
-    out = accounts.where(F.col("balance") > average)
+    # balance > sum / n, compared exactly as balance * n > sum (a rounded
+    # average could misplace a balance equal to it in the last place).
+    total = accounts.agg(F.sum("balance")).scalar()
+    n = accounts.agg(F.count("balance")).scalar()
+    out = accounts.where(F.col("balance") * n > total)
     return conform(out, "account_id BIGINT, balance DECIMAL(18,2)")
 
 
 ACCOUNTS_ABOVE_AVERAGE_BALANCE_SQL = """
 SELECT account_id, balance FROM bank_accounts
-WHERE currency = 'KZT' AND balance > (SELECT AVG(balance) FROM bank_accounts WHERE currency = 'KZT')
+WHERE currency = 'KZT' AND balance * (SELECT COUNT(balance) FROM bank_accounts WHERE currency = 'KZT')
+    > (SELECT SUM(balance) FROM bank_accounts WHERE currency = 'KZT')
 """
 
 
@@ -103,8 +108,7 @@ o AS (SELECT c.customer_id, c.full_name, c.daily_limit_kzt, a.account_number, a.
 t AS (SELECT o.*, SUM(balance_kzt) OVER (PARTITION BY customer_id) AS total FROM o)
 SELECT customer_id, full_name, account_number, currency, balance,
   CAST(balance_kzt AS DECIMAL(38,8)) AS balance_kzt, CAST(total AS DECIMAL(38,8)) AS total_balance_kzt,
-  CAST(CASE WHEN daily_limit_kzt IS NULL OR daily_limit_kzt = 0 THEN NULL
-       ELSE ROUND(total * 100 / daily_limit_kzt, 2) END AS DECIMAL(38,2)) AS daily_limit_percent,
+  CAST({exact_div_round("total * 100", 8, "daily_limit_kzt", 2, 2)} AS DECIMAL(38,2)) AS daily_limit_percent,
   CAST(RANK() OVER (ORDER BY total DESC NULLS FIRST) AS INTEGER) AS rank
 FROM t
 """

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import conform, is_blank, round_half_up
+from ledgerline.functions.sqltext import exact_div_round, exact_mean_round
 from ledgerline.operators.rates import latest_rates as _latest_rates
 from ledgerline.operators.rates import with_rate
 from ledgerline.operators.windows import activity_flags
@@ -53,12 +54,12 @@ def daily_transaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_report(load_distinct(spark, data_dir, "bank_transactions", "created_at", "type", "amount_kzt"))
 
 
-DAILY_TRANSACTION_REPORT_SQL = """
+DAILY_TRANSACTION_REPORT_SQL = f"""
 WITH tx AS (SELECT DISTINCT * FROM bank_transactions),
 daily AS (
   SELECT CAST(created_at AS DATE) AS date, type, COUNT(*) AS tx_count,
          SUM(amount_kzt) AS total_volume,
-         ROUND(AVG(amount_kzt), 6) AS avg_amount
+         {exact_mean_round("amount_kzt", 2, 6)} AS avg_amount
   FROM tx GROUP BY 1, 2),
 d AS (
   SELECT d1.*,
@@ -70,8 +71,7 @@ SELECT date, type, tx_count, CAST(total_volume AS DECIMAL(28,2)) AS total_volume
   CAST(avg_amount AS DECIMAL(22,6)) AS avg_amount,
   CAST(running_total AS DECIMAL(38,2)) AS running_total,
   CAST(prev_day AS DECIMAL(28,2)) AS prev_day,
-  CAST(CASE WHEN prev_day IS NULL OR prev_day = 0 OR total_volume IS NULL THEN NULL
-       ELSE ROUND((total_volume - prev_day) * 100 / prev_day, 2) END AS DECIMAL(38,2)) AS growth
+  CAST({exact_div_round("(total_volume - prev_day) * 100", 2, "prev_day", 2, 2)} AS DECIMAL(38,2)) AS growth
 FROM d
 """
 

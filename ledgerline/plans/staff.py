@@ -23,6 +23,7 @@ from ledgerline.functions.expressions import (
     round_half_up,
     to_whole,
 )
+from ledgerline.functions.sqltext import exact_div_round, exact_mean_round
 from ledgerline.operators.changes import check_option
 from ledgerline.operators.joins import not_in_non_null
 from ledgerline.operators.ordering import global_order, global_rank
@@ -107,8 +108,8 @@ def department_average_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(out, "dept_id INT, staff_count BIGINT, avg_salary DECIMAL(14,2)")
 
 
-DEPARTMENT_AVERAGE_SALARY_SQL = """
-SELECT dept_id, COUNT(*) AS staff_count, CAST(ROUND(AVG(salary), 2) AS DECIMAL(14,2)) AS avg_salary
+DEPARTMENT_AVERAGE_SALARY_SQL = f"""
+SELECT dept_id, COUNT(*) AS staff_count, CAST({exact_mean_round("salary", 2, 2)} AS DECIMAL(14,2)) AS avg_salary
 FROM staff GROUP BY dept_id
 """
 
@@ -125,10 +126,10 @@ def large_departments(spark: SparkSession, data_dir: str, min_staff: int = 5,
     return conform(out, "dept_id INT, staff_count BIGINT, with_salary BIGINT, avg_salary DECIMAL(14,2)")
 
 
-LARGE_DEPARTMENTS_SQL = """
+LARGE_DEPARTMENTS_SQL = f"""
 SELECT dept_id, COUNT(*) AS staff_count, COUNT(salary) AS with_salary,
-       CAST(ROUND(AVG(salary), 2) AS DECIMAL(14,2)) AS avg_salary
-FROM staff GROUP BY dept_id HAVING COUNT(*) > 5 AND AVG(salary) > 55000
+       CAST({exact_mean_round("salary", 2, 2)} AS DECIMAL(14,2)) AS avg_salary
+FROM staff GROUP BY dept_id HAVING COUNT(*) > 5 AND SUM(salary) > 55000 * COUNT(salary)
 """
 
 
@@ -161,9 +162,9 @@ def dept_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
                         "max_salary DECIMAL(10,2), min_salary DECIMAL(10,2)")
 
 
-DEPT_STATISTICS_SQL = """
+DEPT_STATISTICS_SQL = f"""
 SELECT d.dept_id, d.dept_name, COUNT(s.emp_id) AS employee_count,
-  CAST(COALESCE(ROUND(AVG(s.salary), 2), 0) AS DECIMAL(14,2)) AS avg_salary,
+  CAST(COALESCE({exact_mean_round("s.salary", 2, 2)}, 0) AS DECIMAL(14,2)) AS avg_salary,
   CAST(COALESCE(MAX(s.salary), 0) AS DECIMAL(10,2)) AS max_salary,
   CAST(COALESCE(MIN(s.salary), 0) AS DECIMAL(10,2)) AS min_salary
 FROM departments d LEFT JOIN staff s ON s.dept_id = d.dept_id GROUP BY d.dept_id, d.dept_name
@@ -196,14 +197,14 @@ def dashboard(departments: DataFrame, staff: DataFrame, projects: DataFrame) ->
                         "total_project_budget DECIMAL(22,2), budget_per_employee DECIMAL(22,2)")
 
 
-DEPT_DASHBOARD_SQL = """
-WITH e AS (SELECT dept_id, COUNT(*) AS n, AVG(salary) AS a FROM staff GROUP BY dept_id),
+DEPT_DASHBOARD_SQL = f"""
+WITH e AS (SELECT dept_id, COUNT(*) AS n, {exact_mean_round("salary", 2, 2)} AS a FROM staff GROUP BY dept_id),
      p AS (SELECT dept_id, COUNT(*) AS n, SUM(budget) AS b FROM projects GROUP BY dept_id)
 SELECT d.dept_id, d.dept_name, d.location, COALESCE(e.n, 0) AS employee_count,
-  CAST(COALESCE(ROUND(e.a, 2), 0) AS DECIMAL(14,2)) AS avg_salary,
+  CAST(COALESCE(e.a, 0) AS DECIMAL(14,2)) AS avg_salary,
   COALESCE(p.n, 0) AS active_projects,
   CAST(COALESCE(p.b, 0) AS DECIMAL(22,2)) AS total_project_budget,
-  CAST(CASE WHEN COALESCE(e.n, 0) = 0 THEN 0 ELSE ROUND(COALESCE(p.b, 0) / e.n, 2) END AS DECIMAL(22,2)) AS budget_per_employee
+  CAST(COALESCE({exact_div_round("COALESCE(p.b, 0)", 2, "e.n", 0, 2)}, 0) AS DECIMAL(22,2)) AS budget_per_employee
 FROM departments d LEFT JOIN e ON e.dept_id = d.dept_id LEFT JOIN p ON p.dept_id = d.dept_id
 """
 
@@ -257,9 +258,9 @@ def dept_pay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                         "adjusted_min_salary DECIMAL(10,2)")
 
 
-DEPT_PAY_PROFILE_SQL = """
+DEPT_PAY_PROFILE_SQL = f"""
 SELECT s.dept_id, COUNT(*) AS total_employees,
-  CAST(ROUND(AVG(s.salary), 2) AS DECIMAL(14,2)) AS average_salary,
+  CAST({exact_mean_round("s.salary", 2, 2)} AS DECIMAL(14,2)) AS average_salary,
   CASE WHEN s.dept_id IS NULL THEN NULL ELSE
     (SELECT t.first_name || ' ' || t.last_name FROM staff t WHERE t.dept_id = s.dept_id
      ORDER BY t.salary DESC NULLS FIRST, t.emp_id LIMIT 1) END AS highest_paid_employee,
@@ -399,9 +400,10 @@ def employee_workload(spark: SparkSession, data_dir: str) -> DataFrame:
                         "avg_hours_worked DECIMAL(14,2), salary_rank_in_dept BIGINT")
 
 
-EMPLOYEE_WORKLOAD_SQL = """
+EMPLOYEE_WORKLOAD_SQL = f"""
 SELECT s.emp_id, s.first_name || ' ' || s.last_name AS employee_name, s.dept_id, s.salary,
-  CAST(ROUND((SELECT AVG(a.hours_worked) FROM assignments a WHERE a.employee_id = s.emp_id), 2) AS DECIMAL(14,2)) AS avg_hours_worked,
+  CAST((SELECT {exact_mean_round("a.hours_worked", 2, 2)} FROM assignments a WHERE a.employee_id = s.emp_id)
+       AS DECIMAL(14,2)) AS avg_hours_worked,
   CASE WHEN s.salary IS NULL OR s.dept_id IS NULL THEN 1 ELSE
     1 + (SELECT COUNT(*) FROM staff t WHERE t.dept_id = s.dept_id AND t.salary > s.salary) END AS salary_rank_in_dept
 FROM staff s
@@ -685,8 +687,8 @@ def monthly_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(out, "emp_id BIGINT, monthly_salary DECIMAL(10,2), salary_whole INT")
 
 
-MONTHLY_SALARY_SQL = """
-SELECT emp_id, CAST(ROUND(salary / 12, 2) AS DECIMAL(10,2)) AS monthly_salary,
+MONTHLY_SALARY_SQL = f"""
+SELECT emp_id, CAST({exact_div_round("salary", 2, "12", 0, 2)} AS DECIMAL(10,2)) AS monthly_salary,
        CAST(ROUND(salary, 0) AS INTEGER) AS salary_whole FROM staff
 """
 
@@ -753,9 +755,10 @@ def department_budget_from_salaries(spark: SparkSession, data_dir: str,
     return conform(out, "dept_id INT, dept_name STRING, budget DECIMAL(12,2)")
 
 
-DEPARTMENT_BUDGET_FROM_SALARIES_SQL = """
+DEPARTMENT_BUDGET_FROM_SALARIES_SQL = f"""
 SELECT d.dept_id, d.dept_name,
-  CAST(ROUND((SELECT SUM(salary) * 1.20 / COUNT(salary) FROM staff s WHERE s.dept_id = d.dept_id), 2) AS DECIMAL(12,2)) AS budget
+  CAST((SELECT {exact_div_round("SUM(salary) * 1.20", 4, "COUNT(salary)", 0, 2)} FROM staff s
+        WHERE s.dept_id = d.dept_id) AS DECIMAL(12,2)) AS budget
 FROM departments d
 """
 
