@@ -1,13 +1,18 @@
-"""Compare a Spark result with DuckDB running the reference SQL."""
+"""Compare a Spark result with DuckDB running the reference SQL, exactly.
+
+Values are compared after putting both sides into the Spark column's form:
+decimals quantised to the column's scale (half away from zero), timestamps
+as ISO text, structs by field name.  Row order does not matter.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 from collections import Counter
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import duckdb
+from pyspark.sql.types import ArrayType, DecimalType, StructType
 
 from ledgerline.sources.tables import TABLES, table_path
 
@@ -22,46 +27,35 @@ def duck_rows(sql: str, data_dir: str):
     return cols, cur.fetchall()
 
 
-def _canon(v):
+def _canon(v, t=None):
     if v is None:
         return None
+    if isinstance(t, DecimalType):
+        return str(Decimal(str(v)).quantize(Decimal(1).scaleb(-t.scale), rounding=ROUND_HALF_UP))
     if isinstance(v, bool):
         return v
-    if isinstance(v, (int, Decimal, float)):
-        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
-    if isinstance(v, dict):
-        return tuple(sorted((k, _canon(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(sorted((k, _canon(x)) for k, x in v.asDict(recursive=False).items()))
+    if isinstance(v, dict) or hasattr(v, "asDict"):
+        items = v.items() if isinstance(v, dict) else v.asDict(recursive=False).items()
+        fields = {f.name: f.dataType for f in t.fields} if isinstance(t, StructType) else {}
+        return tuple(sorted((k, _canon(x, fields.get(k))) for k, x in items))
     if isinstance(v, (list, tuple)):
-        return tuple(_canon(x) for x in v)
+        inner = t.elementType if isinstance(t, ArrayType) else None
+        return tuple(_canon(x, inner) for x in v)
+    if isinstance(v, (int, Decimal)):
+        return str(v)
     return v
 
 
-def _close(a, b):
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=0.0100001)
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
-    return a == b
-
-
-def _sort_key(r):
-    return tuple((x is None, str(x)) for x in r)
-
-
 def assert_same_rows(spark_df, sql: str, data_dir: str):
     cols, drows = duck_rows(sql, data_dir)
     assert [c.lower() for c in cols] == [c.lower() for c in spark_df.columns], (cols, spark_df.columns)
-    srows = [tuple(_canon(v) for v in r) for r in spark_df.collect()]
-    drows = [tuple(_canon(v) for v in r) for r in drows]
-    assert len(srows) == len(drows), f"row counts differ: spark {len(srows)} duckdb {len(drows)}"
-    if Counter(srows) == Counter(drows):
-        return
-    s_sorted, d_sorted = sorted(srows, key=_sort_key), sorted(drows, key=_sort_key)
-    bad = [(s, d) for s, d in zip(s_sorted, d_sorted) if not _close(s, d)]
-    assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
+    types = [f.dataType for f in spark_df.schema.fields]
+    srows = Counter(tuple(_canon(v, t) for v, t in zip(r, types)) for r in spark_df.collect())
+    drows = Counter(tuple(_canon(v, t) for v, t in zip(r, types)) for r in drows)
+    assert sum(srows.values()) == sum(drows.values()), "row counts differ"
+    only_spark, only_sql = srows - drows, drows - srows
+    assert not only_spark and not only_sql, f"spark only {list(only_spark)[:3]}, sql only {list(only_sql)[:3]}"
