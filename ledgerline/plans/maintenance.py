@@ -160,8 +160,10 @@ def validated_daily_load(spark: SparkSession, data_dir: str, out_dir: str | None
     accepted_days = verdict.where("accepted").select("date")
     ledger_cols = [c for c in load(spark, data_dir, "bank_transactions").columns]
     loaded = flagged.join(accepted_days, "date", "left_semi")
-    write_table(loaded.select(*ledger_cols, "date"), f"{out}/loaded", mode="append", partition_by=["date"])
-    write_table(verdict.where(~F.col("accepted")), f"{out}/rejects", mode="append")
+    # Each day is one partition, replaced as a whole: loading the same days
+    # again (a rerun, or a retried job) rewrites them instead of adding copies.
+    _overwrite_partitions(loaded.select(*ledger_cols, "date"), f"{out}/loaded", ["date"])
+    _overwrite_partitions(verdict.where(~F.col("accepted")), f"{out}/rejects", ["date"])
     return conform(verdict, "date DATE, rows BIGINT, bad_rows BIGINT, accepted BOOLEAN, first_rule STRING")
 
 
@@ -183,6 +185,12 @@ FROM f GROUP BY date
 """
 
 
+def _overwrite_partitions(df: DataFrame, path: str, by: list[str]) -> None:
+    """Write ``df`` replacing only the partitions it holds (dynamic overwrite)."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*by).parquet(path))
+
+
 # ---------------------------------------------------------------- deletes
 
 def department_unreferenced_delete(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -224,8 +232,10 @@ def project_archive(spark: SparkSession, data_dir: str, out_dir: str | None = No
     archive = f"{out}/projects_archive"
     # CREATE TABLE archive AS TABLE projects WITH NO DATA, unless it exists.
     projects.limit(0).write.mode("ignore").parquet(archive)
-    moved = read_table(spark, write_table(moved, f"{out}/moved"), SCHEMA_DDL["projects"])
-    write_table(moved, archive, mode="append")
+    moved = read_table(spark, write_table(moved, f"{out}/moved-{uuid.uuid4().hex[:8]}"), SCHEMA_DDL["projects"])
+    # INSERT .. WHERE NOT EXISTS: a rerun archives nothing twice.
+    present = read_table(spark, archive, SCHEMA_DDL["projects"]).select("project_id")
+    write_table(moved.join(present, "project_id", "left_anti"), archive, mode="append")
     write_table(kept, f"{out}/projects")
     return conform(moved, SCHEMA_DDL["projects"])
 
@@ -364,6 +374,18 @@ def salary_review_audit(spark: SparkSession, data_dir: str, out_dir: str | None
                          f"new_values {AUDIT_VALUES}")
 
 
+SALARY_REVIEW_AUDIT_SQL = """
+WITH r AS (
+  SELECT emp_id, {'salary': salary, 'status': status, 'dept_id': dept_id} AS old_values,
+    {'salary': CAST(ROUND(salary * 1.10, 2) AS DECIMAL(10,2)),
+     'status': CASE WHEN salary > 60000 AND hire_date < DATE '2020-01-01' THEN 'Senior' ELSE status END,
+     'dept_id': CASE WHEN status = 'Inactive' THEN NULL ELSE dept_id END} AS new_values
+  FROM staff)
+SELECT 'staff' AS table_name, emp_id AS record_id, 'UPDATE' AS action, old_values, new_values
+FROM r WHERE old_values IS DISTINCT FROM new_values
+"""
+
+
 def staff_contact_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add ``work_email`` to the staff table and fill it per key from a patch table."""
     out = _out(spark, "staff_contact_backfill", out_dir)

@@ -204,3 +204,16 @@ def test_posting_twice_posts_nothing_new(spark, odd_dir):
     assert postings.select("request_id").distinct().count() == postings.count()
     top = spark.read.parquet(f"{odd_dir}/bank_transactions.parquet").agg(F.max("transaction_id")).first()[0]
     assert postings.agg(F.min("transaction_id")).first()[0] == top + 1
+
+
+def test_reruns_do_not_duplicate(spark, small_dir):
+    import tempfile
+    from ledgerline.plans.maintenance import project_archive, validated_daily_load
+    out = tempfile.mkdtemp(prefix="rerun-")
+    first = project_archive(spark, small_dir, out).count()
+    project_archive(spark, small_dir, out)
+    assert spark.read.parquet(f"{out}/projects_archive").count() == first
+    validated_daily_load(spark, small_dir, out)
+    loaded = spark.read.parquet(f"{out}/loaded").count()
+    validated_daily_load(spark, small_dir, out)
+    assert spark.read.parquet(f"{out}/loaded").count() == loaded
