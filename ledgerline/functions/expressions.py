@@ -93,3 +93,28 @@ def format_skip_null(template: str, *parts: str | Column) -> Column:
 # Exactly twelve ASCII digits.  \A and \z anchor the whole text (Java's "$"
 # would also accept a trailing line break).
 IIN_PATTERN = r"\A[0-9]{12}\z"
+
+
+def ratio_half_up(num: str | Column, num_scale: int, den: str | Column, den_scale: int,
+                  places: int) -> Column:
+    """``round(num / den, places)``, half away from zero, computed exactly.
+
+    Dividing wide decimals makes Spark cut the quotient's scale (down to 6
+    places), and rounding that again can round twice (-35.9949999 becomes
+    -35.995000, then -36.00).  Here both operands become integers (decimal
+    with scale 0) and the quotient is an exact integral division (``div``):
+    ``sign * ((2|A| + |B|) div (2|B|))`` with ``A = num * 10^(num_scale +
+    den_scale + places)`` and ``B = den * 10^(den_scale + num_scale)``.
+    ``num_scale`` and ``den_scale`` are the operands' decimal scales.  Null
+    when ``den`` is null or 0.
+    """
+    def integer(c: Column, scale: int, extra: int) -> Column:
+        whole = (col(c) * F.lit(10 ** scale)).cast("decimal(38,0)")
+        return whole * F.lit(10 ** extra).cast("decimal(38,0)")
+
+    a = integer(num, num_scale, den_scale + places)
+    b = integer(den, den_scale, num_scale)
+    b = F.when(b != 0, b)
+    half_up = F.call_function("div", F.lit(2) * F.abs(a) + F.abs(b), F.lit(2) * F.abs(b))
+    quotient = (F.signum(a) * F.signum(b)).cast("long") * half_up
+    return (quotient.cast("decimal(38,0)") / F.lit(10 ** places)).cast(f"decimal(38,{places})")

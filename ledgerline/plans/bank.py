@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import IIN_PATTERN, concat_skip_null, conform, round_half_up
+from ledgerline.functions.expressions import IIN_PATTERN, concat_skip_null, conform, ratio_half_up, round_half_up
 from ledgerline.functions.sqltext import exact_div_round
 from ledgerline.operators.integrity import rule_violations, with_shared_flag
 from ledgerline.operators.ordering import global_order, global_rank
@@ -82,10 +82,8 @@ def balance_summary(customers: DataFrame, accounts: DataFrame, fx: DataFrame) ->
              .transform(lambda d: with_rate(d, "currency", fx, out="rate"))
              .withColumn("balance_kzt", F.col("balance") * F.col("rate")))
     totals = owned.groupBy("customer_id").agg(F.sum("balance_kzt").alias("total_balance_kzt"))
-    share = F.try_divide(F.col("total_balance_kzt") * F.lit(100),
-                         F.when(F.col("daily_limit_kzt") != 0, F.col("daily_limit_kzt")))
-    with_totals = (owned.join(totals, "customer_id")
-                   .withColumn("daily_limit_percent", round_half_up(share, 2)))
+    share = ratio_half_up(F.col("total_balance_kzt") * F.lit(100), 8, F.col("daily_limit_kzt"), 2, 2)
+    with_totals = owned.join(totals, "customer_id").withColumn("daily_limit_percent", share)
     out = global_rank(with_totals, ["total_balance_kzt"], descending=[True], nulls_first=[True], out="rank")
     return conform(out, "customer_id BIGINT, full_name STRING, account_number STRING, currency STRING, "
                         "balance DECIMAL(18,2), balance_kzt DECIMAL(38,8), "

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import conform, is_blank, round_half_up
+from ledgerline.functions.expressions import conform, is_blank, ratio_half_up, round_half_up
 from ledgerline.functions.sqltext import exact_div_round, exact_mean_round
 from ledgerline.operators.rates import latest_rates as _latest_rates
 from ledgerline.operators.rates import with_rate
@@ -33,7 +33,7 @@ def daily_report(tx: DataFrame) -> DataFrame:
     daily = (tx.groupBy(F.to_date("created_at").alias("date"), "type")
              .agg(F.count(F.lit(1)).alias("tx_count"),
                   F.sum("amount_kzt").alias("total_volume"),
-                  F.avg("amount_kzt").alias("avg_amount")))
+                  ratio_half_up(F.sum("amount_kzt"), 2, F.count("amount_kzt"), 0, 6).alias("avg_amount")))
     # Running total over all types: a range frame ordered by date includes every
     # row (of any type) dated on or before this one.  It runs over the
     # aggregated days x types rows only, so one partition is enough.
@@ -42,10 +42,8 @@ def daily_report(tx: DataFrame) -> DataFrame:
     prev = F.lag("total_volume").over(by_type)
     out = (daily.withColumn("running_total", F.sum("total_volume").over(upto))
            .withColumn("prev_day", prev)
-           .withColumn("avg_amount", round_half_up("avg_amount", 6))
-           .withColumn("growth", round_half_up(
-               F.try_divide((F.col("total_volume") - F.col("prev_day")) * F.lit(100),
-                            F.col("prev_day")), 2)))
+           .withColumn("growth", ratio_half_up((F.col("total_volume") - F.col("prev_day")) * F.lit(100), 2,
+                                               F.col("prev_day"), 2, 2)))
     return conform(out, DAILY_TRANSACTION_REPORT_COLUMNS)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import (
     completed_years,
+    ratio_half_up,
     concat_skip_null,
     format_skip_null,
     is_blank,
@@ -177,3 +178,16 @@ def test_global_rank_counts_ties(spark):
         want = {r.id: r.rank for r in df.select("id", F.rank().over(
             Window.partitionBy(*groups).orderBy(F.col("v").desc_nulls_first())).alias("rank")).collect()}
         assert got == want
+
+
+@pytest.mark.parametrize("num,den,places,want", [
+    ("-125135363.00", "3476465.18", 2, "-35.99"),   # -35.99499997: rounding twice would give -36.00
+    ("161300.77", "2", 2, "80650.39"),              # an exact half goes away from zero
+    ("-161300.77", "2", 2, "-80650.39"),
+    ("1", "3", 6, "0.333333"),
+    ("5", "0", 2, None),
+])
+def test_ratio_half_up(spark, num, den, places, want):
+    row = spark.range(1).select(ratio_half_up(F.lit(Decimal(num)).cast("decimal(20,2)"), 2,
+                                              F.lit(Decimal(den)).cast("decimal(20,2)"), 2, places)).first()
+    assert (None if row[0] is None else str(row[0])) == want
