@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.sources.writers import grouped_for_partitions
+
 
 def write_clustered(df: DataFrame, path: str, by: list[str], files: int | None = None) -> str:
     """Write ``df`` range-partitioned and sorted by ``by`` (rows unchanged)."""
@@ -32,7 +34,7 @@ def write_bucketed(df: DataFrame, table: str, path: str, column: str, buckets: i
 
 def write_partitioned(df: DataFrame, path: str, by: list[str]) -> str:
     """Write ``df`` with one folder per value of ``by``."""
-    df.write.mode("overwrite").partitionBy(*by).parquet(path)
+    grouped_for_partitions(df, by).write.mode("overwrite").partitionBy(*by).parquet(path)
     return path
 
 

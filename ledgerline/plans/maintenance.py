@@ -23,7 +23,7 @@ from ledgerline.operators.materialize import StoredResult
 from ledgerline.plans.staff import DEPARTMENT_SUMMARY_SQL, department_summary
 from ledgerline.session import run_dir
 from ledgerline.sources.tables import SCHEMA_DDL, load, load_distinct, schema
-from ledgerline.sources.writers import read_table, write_table
+from ledgerline.sources.writers import grouped_for_partitions, read_table, write_table
 
 
 def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
@@ -187,7 +187,7 @@ FROM f GROUP BY date
 
 def _overwrite_partitions(df: DataFrame, path: str, by: list[str]) -> None:
     """Write ``df`` replacing only the partitions it holds (dynamic overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (grouped_for_partitions(df, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
 
 
@@ -306,8 +306,7 @@ def timesheet_month_replace(spark: SparkSession, data_dir: str, out_dir: str | N
     batch = (stored.where(F.col("month") == month).dropDuplicates()
              .where(F.col("hours_worked").isNotNull() & (F.col("hours_worked") >= 0)))
     batch = read_table(spark, write_table(batch, f"{out}/batch-{month}"))
-    (batch.select(*_columns("assignments"), "month")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
+    _overwrite_partitions(batch.select(*_columns("assignments"), "month"), path, ["month"])
     return conform(read_table(spark, path), SCHEMA_DDL["assignments"])
 
 

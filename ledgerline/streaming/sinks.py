@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.sources.writers import grouped_for_partitions
+
 
 def read_feed(spark: SparkSession, source: str, schema: str, base_path: str | None = None,
               files_per_trigger: int | None = None) -> DataFrame:
@@ -32,6 +34,8 @@ class UpsertLog:
         self.partition_by = list(partition_by or [])
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        if self.partition_by:
+            rows = grouped_for_partitions(rows, self.partition_by)
         (rows.withColumn("micro_batch", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_by, "micro_batch").parquet(self.path))
