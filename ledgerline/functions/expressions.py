@@ -6,6 +6,8 @@ generation; none of them is a Python UDF.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -118,3 +120,8 @@ def ratio_half_up(num: str | Column, num_scale: int, den: str | Column, den_scal
     half_up = F.call_function("div", F.lit(2) * F.abs(a) + F.abs(b), F.lit(2) * F.abs(b))
     quotient = (F.signum(a) * F.signum(b)).cast("long") * half_up
     return (quotient.cast("decimal(38,0)") / F.lit(10 ** places)).cast(f"decimal(38,{places})")
+
+
+def ntz(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal, independent of the session and system time zones."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

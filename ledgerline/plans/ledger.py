@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import conform, is_blank, ratio_half_up, round_half_up
+from ledgerline.functions.expressions import conform, is_blank, ntz, ratio_half_up, round_half_up
 from ledgerline.functions.sqltext import exact_div_round, exact_mean_round
 from ledgerline.operators.rates import latest_rates as _latest_rates
 from ledgerline.operators.rates import with_rate
@@ -125,7 +125,7 @@ def ledger_compound_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = load(spark, data_dir, "bank_transactions")
     predicate = (F.col("type").isin("withdrawal", "payment")
                  & F.col("amount").between(500, 5000)
-                 & (F.col("created_at") >= F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz"))
+                 & (F.col("created_at") >= ntz(dt.datetime(2025, 1, 1)))
                  & ((F.col("currency") == "KZT") | (F.col("status") == "pending")))
     out = tx.where(predicate).select("transaction_id", "type", "amount", "currency", "status") \
         .dropDuplicates(["transaction_id"])
@@ -151,8 +151,8 @@ def account_history_lookup(spark: SparkSession, data_dir: str, account_id: int =
     """
     tx = load(spark, data_dir, "bank_transactions").where(
         (F.col("from_account_id") == account_id)
-        & (F.col("created_at") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("created_at") < F.lit(end).cast("timestamp_ntz")))
+        & (F.col("created_at") >= ntz(start))
+        & (F.col("created_at") < ntz(end)))
     rows = tx.select("transaction_id", "to_account_id", "amount_kzt", "created_at") \
         .dropDuplicates(["transaction_id"])
     out = global_order(rows, [F.col("created_at").asc(), F.col("transaction_id").asc()])
@@ -376,7 +376,7 @@ def dormant_accounts(spark: SparkSession, data_dir: str, days: int = 90,
     before ``as_of``, null if it never appears.
     """
     tx = load(spark, data_dir, "bank_transactions")
-    edge = F.lit(as_of).cast("timestamp_ntz") if as_of else tx.agg(F.max("created_at")).scalar()
+    edge = ntz(as_of) if as_of else tx.agg(F.max("created_at")).scalar()
     touched = (tx.where(F.col("created_at") <= edge)
                .select(F.explode(F.array("from_account_id", "to_account_id")).alias("account_id"), "created_at")
                .where(F.col("account_id").isNotNull())

@@ -15,7 +15,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import IIN_PATTERN, conform, false_if_null, normalised_text, round_half_up
+from ledgerline.functions.expressions import (
+    IIN_PATTERN,
+    conform,
+    false_if_null,
+    normalised_text,
+    ntz,
+    round_half_up,
+)
 from ledgerline.operators.changes import set_null_where_in, split_where, update_by_key, update_columns
 from ledgerline.operators.integrity import with_shared_flag
 from ledgerline.operators.layout import write_bucketed, write_clustered, write_partitioned
@@ -368,7 +375,7 @@ def salary_review_audit(spark: SparkSession, data_dir: str, out_dir: str | None
     rows = changed.select(F.lit("staff").alias("table_name"), F.col("emp_id").alias("record_id"),
                           F.lit("UPDATE").alias("action"), "old_values", "new_values")
     stamp = as_of or dt.datetime.now().replace(microsecond=0)
-    write_table(rows.withColumn("changed_at", F.lit(stamp).cast("timestamp_ntz")), f"{out}/audit_log", mode="append")
+    write_table(rows.withColumn("changed_at", ntz(stamp)), f"{out}/audit_log", mode="append")
     return conform(rows, f"table_name STRING, record_id BIGINT, action STRING, old_values {AUDIT_VALUES}, "
                          f"new_values {AUDIT_VALUES}")
 

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import conform, round_half_up
+from ledgerline.functions.expressions import conform, ntz, round_half_up
 from ledgerline.functions.json import as_array, field, parse
 from ledgerline.operators.ordering import global_order
 from ledgerline.session import run_dir
@@ -125,8 +125,8 @@ def salary_batch_items(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.col("to_account_id"), "amount", F.lit("KZT").alias("currency"),
         F.lit(None).cast("decimal(18,6)").alias("exchange_rate"), F.col("amount").alias("amount_kzt"),
         F.lit("salary").alias("type"), F.lit("completed").alias("status"),
-        F.lit(stamp).cast("timestamp_ntz").alias("created_at"),
-        F.lit(stamp).cast("timestamp_ntz").alias("completed_at"), "description")
+        ntz(stamp).alias("created_at"),
+        ntz(stamp).alias("completed_at"), "description")
     write_table(conform(ledger_rows, SCHEMA_DDL["bank_transactions"]), f"{out}/ledger", mode="append")
     legs = ok.select(F.explode(F.array(
         F.struct(F.col("company_id").alias("account_id"), (-F.col("amount")).alias("delta")),

@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import conform, round_half_up
+from ledgerline.functions.expressions import conform, ntz, round_half_up
 from ledgerline.operators.ordering import global_order
 from ledgerline.operators.rates import with_rate
 from ledgerline.operators.settlement import settle_in_order
@@ -167,7 +167,7 @@ def post(settled: DataFrame, accounts: DataFrame, tx: DataFrame,
         "amount", "currency",
         F.when(F.col("currency") != "KZT", F.col("rate")).alias("exchange_rate"), "amount_kzt",
         F.lit("transfer").alias("type"), F.lit("completed").alias("status"), "created_at",
-        F.lit(as_of).cast("timestamp_ntz").alias("completed_at"), "description", "request_id")
+        ntz(as_of).alias("completed_at"), "description", "request_id")
     return (conform(balances, "account_id BIGINT, old_balance DECIMAL(18,2), new_balance DECIMAL(18,2)"),
             rows)
 
