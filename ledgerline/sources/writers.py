@@ -41,9 +41,3 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
-
-
-def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` and return the table read back under the same schema."""
-    write_table(df, path, partition_by=partition_by)
-    return read_table(df.sparkSession, path, df.schema if not partition_by else None)

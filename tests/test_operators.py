@@ -28,7 +28,12 @@ from ledgerline.operators.changes import (
     update_columns,
     update_through_view,
 )
-from ledgerline.operators.integrity import duplicate_key_violations, rule_violations
+from ledgerline.operators.integrity import (
+    duplicate_key_violations,
+    orphan_references,
+    rule_violations,
+    shared_value_violations,
+)
 from ledgerline.operators.ordering import global_order, global_rank
 from ledgerline.operators.rates import latest_rates, rates_into
 from ledgerline.operators.windows import activity_flags
@@ -191,3 +196,13 @@ def test_ratio_half_up(spark, num, den, places, want):
     row = spark.range(1).select(ratio_half_up(F.lit(Decimal(num)).cast("decimal(20,2)"), 2,
                                               F.lit(Decimal(den)).cast("decimal(20,2)"), 2, places)).first()
     assert (None if row[0] is None else str(row[0])) == want
+
+
+def test_keys_and_references(spark):
+    parents = spark.createDataFrame([(1,), (2,)], "id INT")
+    children = spark.createDataFrame([(10, 1, "a"), (11, 3, "a"), (12, None, "b"), (13, 2, None)],
+                                     "cid INT, pid INT, code STRING")
+    orphans = orphan_references(children, "child", "cid", "pid", parents, "id", "fk")
+    assert [r.row_key for r in orphans.collect()] == [11]
+    shared = shared_value_violations(children, "child", "cid", "code", "unique_code")
+    assert sorted(r.row_key for r in shared.collect()) == [10, 11]
