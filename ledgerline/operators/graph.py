@@ -56,11 +56,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 def walk_to_root(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """``(node, depth, top)`` following ``parent`` links while they name a node.
 
-    Pointer doubling: after round k every unresolved node knows the node 2^k
-    steps up.  A node resolves when that node is a root (no parent, or a
-    parent that names nobody).  A path longer than the node count must repeat
-    a node, so whatever is unresolved after ceil(log2(n)) + 1 rounds lies on
-    or leads into a loop and gets null depth and top.
+    Pointer doubling: each round every unresolved node jumps to where its
+    target's jump pointed, doubling the distance covered.  A node resolves
+    when it reaches a root (no parent, or a parent that names nobody).
+
+    Stopping: after round k every node of depth at most 2^(k-1) is resolved,
+    and a still-unresolved node of finite depth d has at least d - 2^(k-1)
+    unresolved nodes on its own path.  So once the unresolved count is at
+    most 2^(k-1), one more round resolves every finite chain, and whatever is
+    left lies on or leads into a loop (null depth and top).  Without that,
+    ceil(log2(n)) + 2 rounds bound any chain.
     """
     ids = nodes.select(F.col(node).alias("_id")).distinct()
     n = max(ids.count(), 1)
@@ -72,8 +77,14 @@ def walk_to_root(nodes: DataFrame, node: str, parent: str) -> DataFrame:
                          F.when(F.col("p").isNull(), 0).otherwise(1).alias("dist"),
                          F.col("p").isNull().alias("done"))
     state = _cut(state)
-    for _ in range(int(math.ceil(math.log2(n))) + 2):
-        if state.where(~F.col("done")).limit(1).count() == 0:
+    last_round = int(math.ceil(math.log2(n))) + 2
+    for k in range(1, last_round + 1):
+        pending = state.where(~F.col("done")).count()
+        if pending == 0:
+            break
+        if k > 1 and pending <= 2 ** (k - 2):
+            last_round = min(last_round, k)
+        if k > last_round:
             break
         other = state.select(F.col("v").alias("_j"), F.col("jump").alias("_jj"),
                              F.col("dist").alias("_jd"), F.col("done").alias("_jdone"))
