@@ -40,14 +40,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          .groupBy("b").agg(F.min("label").alias("nl"))
                          .withColumnRenamed("b", "node"))
         spread = (labels.join(neighbour_min, "node", "left")
-                  .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
+                  .select("node", F.col("label").alias("_old"),
+                          F.least("label", F.coalesce("nl", "label")).alias("label")))
         hop = spread.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
-        jumped = (spread.join(hop, spread["label"] == hop["_via"], "left")
-                  .select("node", F.least("label", F.coalesce("_hop", "label")).alias("label")))
-        jumped = _cut(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
+        jumped = _cut(spread.join(hop, spread["label"] == hop["_via"], "left")
+                      .select("node", "_old", F.least("label", F.coalesce("_hop", "label")).alias("label")))
+        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped.drop("_old")
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")
