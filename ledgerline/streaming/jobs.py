@@ -73,7 +73,13 @@ class LedgerIntake:
             seen = (self.rows.history(spark, before_batch=batch_id)
                     .join(fresh.select("day").distinct(), "day", "left_semi").select("transaction_id"))
             fresh = fresh.join(seen, "transaction_id", "left_anti")
-        self.rows.write(fresh, batch_id)
+        # The write samples its input for range partitioning, then writes it:
+        # keep the collapsed batch for the two passes instead of reading twice.
+        fresh = fresh.persist()
+        try:
+            self.rows.write(fresh, batch_id)
+        finally:
+            fresh.unpersist()
         return (self.rows.history(spark).where(F.col("micro_batch") == batch_id)
                 .drop("micro_batch"))
 
