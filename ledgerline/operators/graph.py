@@ -21,35 +21,32 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)``: component = smallest node id reachable, ignoring direction.
 
-    Min-label propagation with pointer jumping: each round every node takes
-    the smallest label among itself and its neighbours, then jumps to the
-    label of its label.  Jumping shortens label chains geometrically, so long
-    paths converge in far fewer rounds than their length.
+    Every round replaces the edges by ones that keep the components but lead
+    to smaller nodes.  First each node links its larger neighbours to the
+    smallest node that it knows, then its smaller ones.  Long paths fold up, so
+    the rounds grow with the logarithm of a component's size, and they go on
+    until a round changes nothing: each node then has one edge, to the
+    smallest of its component.  Edges with a null end are ignored.
     """
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = _cut(both)
-    labels = _cut(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label"))
-                  .withColumnRenamed("a", "node"))
-    for _ in range(max_rounds):
-        neighbour_min = (both.join(labels.withColumnRenamed("node", "a"), "a")
-                         .groupBy("b").agg(F.min("label").alias("nl"))
-                         .withColumnRenamed("b", "node"))
-        spread = (labels.join(neighbour_min, "node", "left")
-                  .select("node", F.col("label").alias("_old"),
-                          F.least("label", F.coalesce("nl", "label")).alias("label")))
-        hop = spread.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
-        jumped = _cut(spread.join(hop, spread["label"] == hop["_via"], "left")
-                      .select("node", "_old", F.least("label", F.coalesce("_hop", "label")).alias("label")))
-        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped.drop("_old")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null")
+    nodes = _cut(e.select("a").union(e.select("b")).distinct())
+    links = _cut(e.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    last = None
+    while (state := links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()) != last:
+        last = state
+        both = links.union(links.select("b", "a"))
+        least = both.groupBy(F.col("a").alias("_a")).agg(F.min(F.least("a", "b")).alias("_least"))
+        upper = (both.join(least, F.col("a") == F.col("_a")).where("b > a")
+                 .select(F.col("b").alias("a"), F.col("_least").alias("b")).distinct())
+        least = upper.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("_least"))
+        joined = upper.join(least, F.col("a") == F.col("_a"))
+        links = _cut(joined.select("b", "_least").union(least.select("_a", "_least"))
+                     .toDF("a", "b").where("a != b").distinct())
+    return (nodes.join(links.withColumnRenamed("a", "_a"), F.col("a") == F.col("_a"), "left")
+            .select(F.col("a").alias("node"), F.coalesce("b", "a").alias("component")))
 
 
 def walk_to_root(nodes: DataFrame, node: str, parent: str) -> DataFrame:
@@ -98,16 +95,17 @@ def walk_to_root(nodes: DataFrame, node: str, parent: str) -> DataFrame:
                         F.when(F.col("done"), F.col("jump")).alias("top"))
 
 
-def reachable(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
-    """``(src, dst)`` pairs with a directed path of one or more edges (loops allowed)."""
-    e = _cut(edges.select(F.col(src).alias("s"), F.col(dst).alias("d")).distinct())
-    reach = e
-    for _ in range(max_rounds):
-        step = (reach.join(e.select(F.col("s").alias("d"), F.col("d").alias("d2")), "d")
-                .select("s", F.col("d2").alias("d")))
-        grown = _cut(reach.unionByName(step).distinct())
-        if grown.count() == reach.count():
-            reach = grown
-            break
-        reach = grown
+def reachable(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(src, dst)`` pairs with a directed path of one or more edges (loops allowed).
+
+    Each round joins the known paths with themselves, which doubles their
+    length, until a round finds no new pair.
+    """
+    reach = _cut(edges.select(F.col(src).alias("s"), F.col(dst).alias("d")).distinct())
+    known, count = 0, reach.count()
+    while count > known:
+        onward = reach.select(F.col("s").alias("_via"), F.col("d").alias("_d"))
+        further = reach.join(onward, F.col("d") == F.col("_via")).select("s", F.col("_d").alias("d"))
+        reach = _cut(reach.unionByName(further).distinct())
+        known, count = count, reach.count()
     return reach.select(F.col("s").alias(src), F.col("d").alias(dst))
