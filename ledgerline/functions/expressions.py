@@ -42,6 +42,11 @@ def concat_skip_null(*parts: str | Column) -> Column:
     return F.concat_ws("", *[col(p) for p in parts])
 
 
+def trimmed(column: str) -> Column:
+    """The text without white space of any kind at its ends."""
+    return F.regexp_replace(column, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+
+
 def is_blank(c: str | Column) -> Column:
     """Null, or empty after trimming U+0020 spaces (other white space is text)."""
     return col(c).isNull() | (F.trim(col(c), F.lit(" ")) == F.lit(""))

@@ -19,7 +19,7 @@ _MODULE_JOBS: dict[ModuleType, list[str]] = {
         "ledger_distinct_kinds", "ledger_compound_filter", "account_history_lookup",
         "latest_rates", "currency_conversion", "suspicious_activity", "daily_limit_usage",
         "approx_amount_quantiles", "approx_distinct_counterparties", "approx_daily_active_accounts",
-        "customer_limit_breaches", "dormant_accounts",
+        "customer_limit_breaches", "dormant_accounts", "fx_publication_gaps",
     ],
     maintenance: [
         "customer_ingest", "ledger_ingest", "validated_daily_load", "department_unreferenced_delete",
@@ -33,7 +33,7 @@ _MODULE_JOBS: dict[ModuleType, list[str]] = {
         "transfer_validation", "transfer_settlement", "transfer_posting",
     ],
     payroll: [
-        "salary_batch_items", "salary_batch_result",
+        "salary_batch_items", "salary_batch_result", "payroll_repeat_payees",
     ],
     journal: [
         "journal_committed_changes", "journal_recovery", "account_snapshot_diff",
@@ -65,7 +65,7 @@ _MODULE_JOBS: dict[ModuleType, list[str]] = {
         "unassigned_staff", "staff_customer_name_overlap", "contact_email_union",
         "staff_listing_order", "staff_missing_contact", "monthly_salary", "staff_tenure",
         "project_name_search", "high_earner_check_option", "department_budget_from_salaries",
-        "project_deadline_extension",
+        "project_deadline_extension", "staff_project_overlap",
     ],
 }
 

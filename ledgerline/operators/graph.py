@@ -13,12 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import work_dir
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    work_dir(df.sparkSession)  # makes sure a checkpoint folder is configured
-    return df.checkpoint(eager=True)
+from ledgerline.session import checkpointed
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -32,8 +27,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     smallest of its component.  Edges with a null end are ignored.
     """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null")
-    nodes = _cut(e.select("a").union(e.select("b")).distinct())
-    links = _cut(e.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    nodes = checkpointed(e.select("a").union(e.select("b")).distinct())
+    links = checkpointed(e.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     last = None
     while (state := links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()) != last:
         last = state
@@ -43,7 +38,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
                  .select(F.col("b").alias("a"), F.col("_least").alias("b")).distinct())
         least = upper.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("_least"))
         joined = upper.join(least, F.col("a") == F.col("_a"))
-        links = _cut(joined.select("b", "_least").union(least.select("_a", "_least"))
+        links = checkpointed(joined.select("b", "_least").union(least.select("_a", "_least"))
                      .toDF("a", "b").where("a != b").distinct())
     return (nodes.join(links.withColumnRenamed("a", "_a"), F.col("a") == F.col("_a"), "left")
             .select(F.col("a").alias("node"), F.coalesce("b", "a").alias("component")))
@@ -72,7 +67,7 @@ def walk_to_root(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     state = edges.select("v", F.coalesce("p", "v").alias("jump"),
                          F.when(F.col("p").isNull(), 0).otherwise(1).alias("dist"),
                          F.col("p").isNull().alias("done"))
-    state = _cut(state)
+    state = checkpointed(state)
     last_round = int(math.ceil(math.log2(n))) + 2
     for k in range(1, last_round + 1):
         pending = state.where(~F.col("done")).count()
@@ -89,7 +84,7 @@ def walk_to_root(nodes: DataFrame, node: str, parent: str) -> DataFrame:
                          F.when(F.col("done"), F.col("jump")).otherwise(F.col("_jj")).alias("jump"),
                          F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("_jd")).alias("dist"),
                          F.when(F.col("done"), F.lit(True)).otherwise(F.col("_jdone")).alias("done")))
-        state = _cut(moved)
+        state = checkpointed(moved)
     return state.select(F.col("v").alias(node),
                         F.when(F.col("done"), F.col("dist")).alias("depth"),
                         F.when(F.col("done"), F.col("jump")).alias("top"))
@@ -101,11 +96,11 @@ def reachable(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame
     Each round joins the known paths with themselves, which doubles their
     length, until a round finds no new pair.
     """
-    reach = _cut(edges.select(F.col(src).alias("s"), F.col(dst).alias("d")).distinct())
+    reach = checkpointed(edges.select(F.col(src).alias("s"), F.col(dst).alias("d")).distinct())
     known, count = 0, reach.count()
     while count > known:
         onward = reach.select(F.col("s").alias("_via"), F.col("d").alias("_d"))
         further = reach.join(onward, F.col("d") == F.col("_via")).select("s", F.col("_d").alias("d"))
-        reach = _cut(reach.unionByName(further).distinct())
+        reach = checkpointed(reach.unionByName(further).distinct())
         known, count = count, reach.count()
     return reach.select(F.col("s").alias(src), F.col("d").alias(dst))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.joins import broadcast_if_small
+from ledgerline.session import checkpointed
 
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
@@ -34,6 +35,7 @@ def global_order(df: DataFrame, order: list[Column], out: str = "position",
     numbered by several tasks; the offset of a (bucket, group) is the number
     of the group's rows in earlier buckets.
 
+    The range-partitioned rows are stored once in the shared folder.
     ``row_number`` needs one shuffle: each range partition is sorted locally
     and numbered in that order.  ``rank`` needs a second one, since rows with
     equal keys must meet in one window partition.
@@ -49,6 +51,9 @@ def global_order(df: DataFrame, order: list[Column], out: str = "position",
                               - F.shiftleft(F.col("_bucket").cast("long"), 33)))
     else:
         ranged = ranged.withColumn("_bucket", F.spark_partition_id())
+    # Boundaries come from a sample, and another evaluation may draw others, so
+    # the rows and the bucket sizes must come from one stored copy.
+    ranged = checkpointed(ranged)
     sizes = ranged.groupBy("_bucket", *groups).agg(
         F.count(F.lit(1)).alias("_size"),
         (F.min("_local") if method == "row_number" else F.lit(0)).alias("_first"))
@@ -100,8 +105,8 @@ def global_rank(df: DataFrame, keys: list[str], descending: list[bool] | None =
                      else (c.asc_nulls_first() if nf else c.asc_nulls_last()))
     counts = df.groupBy(*groups, *keys).agg(F.count(F.lit(1)).alias("_n"))
     sort_keys = [F.col(g).asc_nulls_first() for g in groups] + order
-    ranged = (counts.repartitionByRange(_buckets(df, buckets), *sort_keys)
-              .withColumn("_bucket", F.spark_partition_id()))
+    ranged = checkpointed(counts.repartitionByRange(_buckets(df, buckets), *sort_keys)
+                          .withColumn("_bucket", F.spark_partition_id()))
     sizes = ranged.groupBy("_bucket", *groups).agg(F.sum("_n").alias("_size"))
     before_bucket = (Window.partitionBy(*groups).orderBy("_bucket")
                      .rowsBetween(Window.unboundedPreceding, -1))

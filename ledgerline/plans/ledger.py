@@ -399,3 +399,40 @@ SELECT a.account_id, a.customer_id, a.currency, a.balance, l.last_activity
 FROM bank_accounts a LEFT JOIN last l ON l.account_id = a.account_id, edge
 WHERE a.is_active AND (l.last_activity IS NULL OR l.last_activity < edge.e - INTERVAL 90 DAY)
 """
+
+
+def fx_publication_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Working days on which a currency pair has no rate, and rates corrected on their day.
+
+    ``finding`` is ``missing`` or ``superseded``; the latter names the last rate
+    of the day in ``replaced_by``.  Days run from the first to the last
+    publication in the table.
+    """
+    rates = load(spark, data_dir, "fx_rates").withColumn("day", F.to_date("valid_from"))
+    pair = ["from_currency", "to_currency"]
+    published = rates.where("rate is not null")
+    days = (rates.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+            .select(F.explode(F.sequence("first", "last")).alias("day")).where(F.weekday("day") < 5))
+    missing = (rates.select(*pair).distinct().crossJoin(days).join(published, [*pair, "day"], "left_anti")
+               .select(*pair, "day", F.lit("missing").alias("finding"), F.lit(None).cast("long").alias("rate_id"),
+                       F.lit(None).cast("decimal(18,6)").alias("rate"), F.lit(None).cast("long").alias("replaced_by")))
+    last = F.max(F.struct("valid_from", "rate_id")).over(Window.partitionBy(*pair, "day"))["rate_id"]
+    superseded = (published.withColumn("replaced_by", last).where("rate_id <> replaced_by")
+                  .select(*pair, "day", F.lit("superseded").alias("finding"), "rate_id", "rate", "replaced_by"))
+    return missing.union(superseded)
+
+
+FX_PUBLICATION_GAPS_SQL = """
+WITH r AS (SELECT *, CAST(valid_from AS DATE) AS day FROM fx_rates), p AS (SELECT * FROM r WHERE rate IS NOT NULL),
+d AS (SELECT CAST(UNNEST(generate_series((SELECT MIN(day) FROM r), (SELECT MAX(day) FROM r), INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT k.from_currency, k.to_currency, d.day, 'missing' AS finding, NULL AS rate_id, NULL AS rate, NULL AS replaced_by
+FROM (SELECT DISTINCT from_currency, to_currency FROM r) k, d
+WHERE isodow(d.day) < 6 AND NOT EXISTS (SELECT 1 FROM p WHERE p.day = d.day
+  AND p.from_currency = k.from_currency AND p.to_currency = k.to_currency)
+UNION ALL
+SELECT from_currency, to_currency, day, 'superseded', rate_id, rate,
+  (SELECT q.rate_id FROM p q WHERE q.day = p.day AND q.from_currency = p.from_currency AND q.to_currency = p.to_currency
+   ORDER BY q.valid_from DESC, q.rate_id DESC LIMIT 1)
+FROM p WHERE EXISTS (SELECT 1 FROM p q WHERE q.day = p.day AND q.from_currency = p.from_currency
+  AND q.to_currency = p.to_currency AND (q.valid_from, q.rate_id) > (p.valid_from, p.rate_id))
+"""

@@ -22,6 +22,7 @@ from ledgerline.functions.expressions import (
     normalised_text,
     ntz,
     round_half_up,
+    trimmed,
 )
 from ledgerline.operators.changes import set_null_where_in, split_where, update_by_key, update_columns
 from ledgerline.operators.integrity import with_shared_flag
@@ -66,8 +67,8 @@ def ingest_customers(customers: DataFrame) -> tuple[DataFrame, DataFrame]:
                ("status_check", F.col("status").isNotNull() & ~F.col("status").isin(*VALID_CUSTOMER_STATUSES))]
     judged = customers.withColumn("reason", _first_reason(reasons)).drop("_iin_shared")
     clean = (judged.where(F.col("reason").isNull()).drop("reason")
-             .withColumn("full_name", F.trim("full_name"))
-             .withColumn("email", F.lower(F.trim("email"))))
+             .withColumn("full_name", trimmed("full_name"))
+             .withColumn("email", F.lower(trimmed("email"))))
     return clean, judged.where(F.col("reason").isNotNull())
 
 
@@ -302,8 +303,8 @@ def timesheet_month_replace(spark: SparkSession, data_dir: str, out_dir: str | N
                             month: str = "2025-06") -> DataFrame:
     """Replace one month's timesheet lines with a corrected batch.
 
-    The table is stored partitioned by month, and the batch is written with
-    dynamic partition overwrite, so only that month's folder is replaced.
+    The table is stored partitioned by month, and the batch is written over
+    that month's folder alone.  An empty batch empties the month.
     """
     out = _out(spark, "timesheet_month_replace", out_dir)
     path = f"{out}/assignments"
@@ -313,7 +314,7 @@ def timesheet_month_replace(spark: SparkSession, data_dir: str, out_dir: str | N
     batch = (stored.where(F.col("month") == month).dropDuplicates()
              .where(F.col("hours_worked").isNotNull() & (F.col("hours_worked") >= 0)))
     batch = read_table(spark, write_table(batch, f"{out}/batch-{month}"))
-    _overwrite_partitions(batch.select(*_columns("assignments"), "month"), path, ["month"])
+    write_table(batch.select(*_columns("assignments")), f"{path}/month={month}")
     return conform(read_table(spark, path), SCHEMA_DDL["assignments"])
 
 

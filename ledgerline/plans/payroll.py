@@ -14,10 +14,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import conform, ntz, round_half_up
+from ledgerline.functions.expressions import conform, ntz
 from ledgerline.functions.json import as_array, field, parse
 from ledgerline.operators.ordering import global_order
 from ledgerline.session import run_dir
@@ -35,15 +35,24 @@ def parse_uploads(batches: DataFrame) -> DataFrame:
     return batches.withColumn("items", as_array(parse("payments")))
 
 
+def money(text: Column) -> Column:
+    """A number's text to 2 places, half away from zero; null if it isn't a number.
+
+    The third place alone decides, so longer fractions are cut after it rather
+    than rounded twice.
+    """
+    short = F.regexp_replace(F.trim(text), r"^([+-]?\d*\.\d{3})\d+$", "$1")
+    return F.round(short.try_cast("decimal(38,3)"), 2).try_cast("decimal(18,2)")
+
+
 def explode_items(parsed: DataFrame) -> DataFrame:
     """One row per payment item, with its 1-based ``position`` in the array."""
     return (parsed.where(F.col("items").isNotNull())
             .select("batch_id", "company_account", F.posexplode("items").alias("pos", "item"))
             .select("batch_id", "company_account", (F.col("pos") + 1).alias("position"),
                     field(F.col("item"), "iin", "string").alias("iin"),
-                    field(F.col("item"), "amount", "decimal(38,10)").alias("raw_amount"),
-                    field(F.col("item"), "description", "string").alias("description"))
-            .withColumn("amount", round_half_up("raw_amount", 2).cast("decimal(18,2)")))
+                    money(field(F.col("item"), "amount", "string")).alias("amount"),
+                    field(F.col("item"), "description", "string").alias("description")))
 
 
 def pay_items(items: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -109,7 +118,8 @@ def salary_batch_items(spark: SparkSession, data_dir: str, out_dir: str | None =
     Writes the quarantine of unparseable uploads, one completed ``salary``
     ledger row per paid item (new ids above the ledger's maximum, in batch and
     position order) and the accounts with the company debited and the payees
-    credited, all from the same judged items.
+    credited, all from the same judged items.  A rerun in the same folder
+    replaces all of them, so nothing is paid twice.
     """
     out = (out_dir or run_dir(spark, "salary_batch_items")).rstrip("/")
     stamp = as_of or dt.datetime.now().replace(microsecond=0)
@@ -127,7 +137,7 @@ def salary_batch_items(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.lit("salary").alias("type"), F.lit("completed").alias("status"),
         ntz(stamp).alias("created_at"),
         ntz(stamp).alias("completed_at"), "description")
-    write_table(conform(ledger_rows, SCHEMA_DDL["bank_transactions"]), f"{out}/ledger", mode="append")
+    write_table(conform(ledger_rows, SCHEMA_DDL["bank_transactions"]), f"{out}/ledger")
     legs = ok.select(F.explode(F.array(
         F.struct(F.col("company_id").alias("account_id"), (-F.col("amount")).alias("delta")),
         F.struct(F.col("to_account_id").alias("account_id"), F.col("amount").alias("delta")))).alias("leg")) \
@@ -184,3 +194,15 @@ SELECT s.batch_id,
        THEN COALESCE(agg.details, []) END AS failed_details
 FROM salary_batches s LEFT JOIN arr USING (batch_id) LEFT JOIN agg USING (batch_id)
 """
+
+
+def payroll_repeat_payees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payees whom a company paid more than once on one day, within one upload or by several."""
+    parsed, paid = _judged(spark, data_dir)
+    days = parsed.select("batch_id", F.to_date("submitted_at").alias("day"))
+    per_upload = (paid.where("status = 'OK'").groupBy("batch_id", "company_account", "iin")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total")))
+    return (per_upload.join(days, "batch_id").groupBy("company_account", "day", "iin")
+            .agg(F.sum("n").alias("payments"), F.count(F.lit(1)).alias("uploads"),
+                 (F.max("n") > 1).alias("within_upload"), F.sum("total").cast("decimal(28,2)").alias("total_amount"))
+            .where("payments > 1"))

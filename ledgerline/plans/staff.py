@@ -791,3 +791,28 @@ SELECT project_id,
   COALESCE(budget > 50000 AND dept_id IN (SELECT dept_id FROM big), FALSE) AS extended
 FROM projects
 """
+
+
+def staff_project_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of departments, the staff of one who log hours on projects of the other.
+
+    Timesheet lines are summed per person and project before the joins, so a
+    project with very many lines costs one row for each of its people.
+    """
+    lines = load(spark, data_dir, "assignments").groupBy("employee_id", "project_id").agg(
+        F.sum("hours_worked").alias("hours"))
+    staff = load(spark, data_dir, "staff").select(F.col("emp_id").alias("employee_id"),
+                                                  F.col("dept_id").alias("staff_dept_id"))
+    projects = load(spark, data_dir, "projects").select("project_id", F.col("dept_id").alias("project_dept_id"))
+    return (lines.join(staff, "employee_id").join(projects, "project_id")
+            .where("staff_dept_id <> project_dept_id").groupBy("staff_dept_id", "project_dept_id")
+            .agg(F.count_distinct("employee_id").alias("employees"), F.count_distinct("project_id").alias("projects"),
+                 F.coalesce(F.sum("hours"), F.lit(0)).cast("decimal(20,2)").alias("hours")))
+
+
+STAFF_PROJECT_OVERLAP_SQL = """
+SELECT s.dept_id AS staff_dept_id, p.dept_id AS project_dept_id, COUNT(DISTINCT a.employee_id) AS employees,
+  COUNT(DISTINCT a.project_id) AS projects, CAST(COALESCE(SUM(a.hours_worked), 0) AS DECIMAL(20,2)) AS hours
+FROM assignments a, staff s, projects p
+WHERE a.employee_id = s.emp_id AND a.project_id = p.project_id AND s.dept_id <> p.dept_id GROUP BY ALL
+"""

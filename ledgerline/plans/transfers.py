@@ -143,23 +143,26 @@ def transfer_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     return settle(_inputs(spark, data_dir))
 
 
-def post(settled: DataFrame, accounts: DataFrame, tx: DataFrame,
+def _net(legs: DataFrame) -> DataFrame:
+    """``(account_id, delta)``: what ``source_id`` and ``dest_id`` lose and gain by ``amount``."""
+    return (legs.select(F.explode(F.array(
+        F.struct(F.col("source_id").alias("account_id"), (-F.col("amount")).alias("delta")),
+        F.struct(F.col("dest_id").alias("account_id"), F.col("amount").alias("delta")))).alias("leg"))
+        .select("leg.*").groupBy("account_id").agg(F.sum("delta").alias("delta")))
+
+
+def post(settled: DataFrame, accounts: DataFrame, top: int,
          as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """(changed account balances, new ledger rows) for the accepted requests.
 
-    ``settled`` is the output of ``settle(prepared, keep=POSTING_COLUMNS)``.
+    ``settled`` is the output of ``settle(prepared, keep=POSTING_COLUMNS)``;
+    new rows get ids above ``top``.
     """
     accepted = (settled.where(F.col("status") == "OK")
                 .select("request_id", "source_id", "dest_id", "amount", "currency", "rate", "amount_kzt",
                         "created_at", "description"))
-    legs = accepted.select(F.explode(F.array(
-        F.struct(F.col("source_id").alias("account_id"), (-F.col("amount")).alias("delta")),
-        F.struct(F.col("dest_id").alias("account_id"), F.col("amount").alias("delta")))).alias("leg")) \
-        .select("leg.*")
-    net = legs.groupBy("account_id").agg(F.sum("delta").alias("delta"))
-    balances = (net.join(accounts.select("account_id", F.col("balance").alias("old_balance")), "account_id")
+    balances = (_net(accepted).join(accounts.select("account_id", F.col("balance").alias("old_balance")), "account_id")
                 .withColumn("new_balance", F.col("old_balance") + F.col("delta")))
-    top = tx.agg(F.coalesce(F.max("transaction_id"), F.lit(0))).scalar()
     numbered = global_order(accepted, [F.col("created_at").asc(), F.col("request_id").asc()], out="seqno")
     rows = numbered.select(
         (top + F.col("seqno")).alias("transaction_id"),
@@ -178,8 +181,9 @@ def transfer_posting(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Writes below ``out_dir``: ``settled`` (this run's decisions), ``postings``
     (one partition per run: the new ledger rows with their request id, which
-    is also the record of what was posted) and ``accounts`` (balances after
-    posting).  Requests already in ``postings`` are not posted again, so
+    is also the record of what was posted) and ``accounts`` (the opening
+    balances with all stored postings applied, of this and earlier runs, so
+    a run that stopped before writing them is made good by the next).  Requests already in ``postings`` are not posted again, so
     re-running with the same folder posts nothing twice: the rerun settles all
     requests again from the same opening state, reaches the same decisions,
     and finds every accepted request already posted.
@@ -193,16 +197,21 @@ def transfer_posting(spark: SparkSession, data_dir: str, out_dir: str | None = N
     settled = read_table(spark, write_table(settle(_inputs(spark, data_dir), keep=POSTING_COLUMNS),
                                             f"{out}/settled-{run}"))
     postings = f"{out}/postings"
-    try:
-        done = read_table(spark, postings).select("request_id")
-        settled = settled.join(done, "request_id", "left_anti")
-    except AnalysisException:  # first run: nothing posted yet
-        pass
     accounts, tx = load(spark, data_dir, "bank_accounts"), load(spark, data_dir, "bank_transactions")
-    balances, rows = post(settled, accounts, tx, stamp)
+    top = tx.agg(F.coalesce(F.max("transaction_id"), F.lit(0))).first()[0]
+    try:
+        done = read_table(spark, postings)
+        settled = settled.join(done.select("request_id"), "request_id", "left_anti")
+        top = max(top, done.agg(F.max("transaction_id")).first()[0] or 0)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # else the first run: nothing posted yet
+            raise
+    balances, rows = post(settled, accounts, top, stamp)
     write_table(rows.withColumn("run", F.lit(run)), postings, mode="append", partition_by=["run"])
-    updated = (accounts.join(balances.select("account_id", "new_balance"), "account_id", "left")
-               .withColumn("balance", F.coalesce("new_balance", "balance")).drop("new_balance"))
+    posted = read_table(spark, postings).select(
+        F.col("from_account_id").alias("source_id"), F.col("to_account_id").alias("dest_id"), "amount")
+    updated = (accounts.join(_net(posted), "account_id", "left")
+               .withColumn("balance", F.col("balance") + F.coalesce("delta", F.lit(0))).drop("delta"))
     write_table(conform(updated, SCHEMA_DDL["bank_accounts"]), f"{out}/accounts-{run}")
     return balances
 

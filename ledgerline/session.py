@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -77,6 +77,12 @@ def work_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, free of its lineage."""
+    work_dir(df.sparkSession)  # makes sure a checkpoint folder is configured
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of one job below ``work_dir``."""
     base = work_dir(spark)

@@ -11,6 +11,7 @@ folds the log into a single version when it grows long.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,5 +61,7 @@ class UpsertLog:
         try:
             spark.read.parquet(self.path).limit(0).collect()
             return True
-        except Exception:  # nothing written yet
-            return False
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing written yet
+                return False
+            raise

@@ -90,7 +90,7 @@ def test_postings_balance_and_number_above_ledger(spark):
     tables = _tables(spark, requests, [_account(1, 1), _account(2, 2, balance="500"), _account(3, 3, balance="750")],
                      [_customer(1), _customer(2), _customer(3)], ledger)
     prepared = prepare_requests(*tables)
-    balances, rows = post(settle(prepared, keep=POSTING_COLUMNS), tables[1], tables[4], dt.datetime(2025, 4, 2))
+    balances, rows = post(settle(prepared, keep=POSTING_COLUMNS), tables[1], 41, dt.datetime(2025, 4, 2))
     got = {r.account_id: (r.old_balance, r.new_balance) for r in balances.collect()}
     assert got == {1: (D("1000.00"), D("900.00")), 2: (D("500.00"), D("570.00")), 3: (D("750.00"), D("780.00"))}
     assert sum(n - o for o, n in got.values()) == 0
