@@ -77,6 +77,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_pass
     turns = (queued.where((F.col("size") > 0) & (F.col("target") > 0))
              .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(most_passes - 1))))
              .withColumn("finish", (F.col("turn") * F.col("source_size") + F.col("sent")) / F.col("target"))
+             # A source gets at most one document beyond its target.
+             .where(F.col("turn") * F.col("source_size") + F.col("sent") - F.col("size") < F.col("target"))
              .select("row", "doc_id", "draw", "size", "turn", "finish"))
     served = running_total(turns, [], F.col("finish"), ["draw", "doc_id", "size", "turn"],
                            "size", "served", slices)

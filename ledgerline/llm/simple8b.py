@@ -19,6 +19,16 @@ HELD = np.array([n for n, _ in LAYOUTS] + [0], np.int64)
 ESCAPE = len(LAYOUTS) - 1
 
 
+def _narrowest(numbers: np.ndarray) -> np.ndarray:
+    """The last selector whose numbers are too narrow, plus one."""
+    limits = np.array([1 << bits for _, bits in LAYOUTS[:-1]], np.uint64)
+    return np.searchsorted(limits, numbers, side="right").astype(np.uint8)
+
+
+#: The same for small numbers, looked up.
+NARROWEST = _narrowest(np.arange(1 << 16, dtype=np.uint64))
+
+
 def encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(words, words in each block, escaped values)`` for unsigned ``numbers``."""
     if not len(numbers):
@@ -27,17 +37,18 @@ def encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     values = np.zeros((blocks, BLOCK), np.uint64)
     values.reshape(-1)[:len(numbers)] = numbers
     values = np.pad(values, ((0, 0), (0, HELD[0])))  # a block's last word may reach beyond it
-    limits = np.array([1 << bits for _, bits in LAYOUTS[:-1]], np.uint64)
-    need = np.searchsorted(limits, values.reshape(-1), side="right").astype(np.uint8)
+    flat = values.reshape(-1)
+    need = NARROWEST[flat] if flat.max() < len(NARROWEST) else _narrowest(flat)
     # The first layout for which all numbers that the word would take are narrow enough.
     best = np.full(len(need), ESCAPE, np.uint8)
-    widest, spans = need, {1: need}
-    for count in range(2, HELD[0] + 1):
-        widest = np.maximum(widest[:-1], need[count - 1:])
-        spans[count] = widest
+    spans = {1: need}  # by count, the width that this many numbers from here on need
+    for count, part in ((2, 1), (3, 2), (4, 2), (5, 3), (6, 3), (7, 4), (8, 4), (10, 5), (12, 6), (15, 8), (20, 10),
+                        (30, 15), (60, 30)):
+        rest = spans[count - part][part:]
+        spans[count] = np.maximum(spans[part][:len(rest)], rest)
     for selector in range(ESCAPE - 1, -1, -1):
         fits = spans[LAYOUTS[selector][0]] <= selector
-        best[:len(fits)][fits] = selector
+        np.putmask(best[:len(fits)], fits, selector)
     width = values.shape[1]
     at, row, places = np.zeros(blocks, np.int64), np.arange(blocks), []
     sizes = np.full(blocks, BLOCK)
@@ -49,7 +60,7 @@ def encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         open_still = at < sizes[row]
         row, at = row[open_still], at[open_still]
     starts = np.sort(np.concatenate(places))
-    selectors, flat = best[starts], values.reshape(-1)
+    selectors = best[starts]
     words = selectors.astype(np.uint64) << np.uint64(60)
     for selector, (count, bits) in enumerate(LAYOUTS[:-1]):
         chosen = np.flatnonzero(selectors == selector)

@@ -14,7 +14,7 @@ import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words known at a time; the memory of a Python worker bounds it.
-MOST_WORDS = 300_000
+MOST_WORDS = 500_000
 #: Characters that Unicode normalisation leaves alone and that have one lower-case form.
 PLAIN = re.compile("[!-;=-~À-ÖØ-öø-ÿ]+").fullmatch
 
