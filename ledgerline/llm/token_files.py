@@ -27,7 +27,7 @@ MARK = int.from_bytes(b"tokens8b", "little")
 #: Stands for a null ``doc_id`` in a file.
 NO_ID = -(1 << 63)
 FILES = "shard int, path string, n_ids long"
-IDS = "shard int, doc_id long, place long, ids binary"
+IDS = "doc_id long, start long, ids binary"
 READ_IDS = 1 << 20
 
 
@@ -84,14 +84,14 @@ def write_token_files(docs: DataFrame, folder: str, spec: str, end_id: int) -> D
 
 
 def read_token_files(files: DataFrame) -> DataFrame:
-    """``(shard, doc_id, place, ids)`` of each document in the listed files.
+    """``(doc_id, start, ids)`` of each document in the listed files.
 
-    ``place`` counts the ids before it in its file; ``ids`` holds its ids as
-    little-endian unsigned 32-bit numbers.  A file is read in parts of about
+    ``start`` counts the ids of all documents before it; ``ids`` holds its ids
+    as little-endian unsigned 32-bit numbers.  A file is read in parts of about
     ``READ_IDS`` ids, or one document.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, path in ((r["shard"], r["path"]) for b in batches for r in b.to_pylist()):
+        for before, path in ((r["before"], r["path"]) for b in batches for r in b.to_pylist()):
             store, name = fs.FileSystem.from_uri(path)
             with store.open_input_file(name) as file:
                 def numbers(at: int, count: int, kind: str = "<i8") -> np.ndarray:
@@ -116,15 +116,16 @@ def read_token_files(files: DataFrame) -> DataFrame:
                         min(int(ends[-1]), high * simple8b.BLOCK) - skipped, escapes).astype("<u4").tobytes()
                     places = ends[first:after + 1]
                     yield pa.RecordBatch.from_pydict({
-                        "shard": pa.array([shard] * (after - first), pa.int32()),
                         "doc_id": pa.array(doc_ids[first:after], mask=doc_ids[first:after] == NO_ID),
-                        "place": pa.array(places[:-1], pa.int64()),
+                        "start": pa.array(places[:-1] + before, pa.int64()),
                         "ids": pa.array([ids[4 * (a - skipped):4 * (b - skipped)]
                                          for a, b in zip(places.tolist(), places[1:].tolist())], pa.binary())})
                     first = after
 
     parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return files.select("shard", "path").repartition(parts, "shard").mapInArrow(read, IDS)
+    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    return (files.select("shard", "path", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("before"))
+            .repartition(parts, "shard").mapInArrow(read, IDS))
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
@@ -135,8 +136,6 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None =
     """
     files = write_token_files(documents(spark, data_dir), new_folder(spark, "token-files"),
                               tokenizer_spec(tokenizer), end_id)
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = files.select("shard", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("before"))
-    return (read_token_files(files).join(starts, "shard")
-            .select("doc_id", (F.col("before") + F.col("place")).alias("start"),
-                    (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")))
+    return read_token_files(files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))

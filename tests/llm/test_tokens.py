@@ -30,9 +30,10 @@ def _ids(text, end):
 
 def test_token_files(docs, rows, empty):
     files = write_token_files(docs, tempfile.mkdtemp(prefix="tokens-"), tokenizer_spec(), 2)
-    got = read_token_files(files).orderBy("shard", "place").collect()
+    got = read_token_files(files).orderBy("start").collect()
     want = sorted((r[0], _ids(r[1], 2).tobytes()) for r in [*rows, rows[0]])
     assert [(r.doc_id, bytes(r.ids)) for r in got] == want
+    assert [r.start for r in got] == [sum(len(r.ids) for r in got[:i]) // 4 for i in range(len(got))]
     assert read_token_files(write_token_files(empty, tempfile.mkdtemp(prefix="tokens-"), tokenizer_spec(), 2)).count() == 0
 
 
