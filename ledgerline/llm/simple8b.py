@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 
-BLOCK = 128
+BLOCK = 512
 #: Selector: (numbers in a word, bits of each); the last one marks an escape.
 LAYOUTS = [(60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15),
            (3, 20), (2, 30), (1, 60), (1, 60)]

@@ -8,6 +8,7 @@ import re
 from array import array
 from functools import lru_cache
 from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import regex
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words known at a time; the memory of a Python worker bounds it.
 MOST_WORDS = 500_000
+TOKEN_ID = attrgetter("id")
 #: Characters that Unicode normalisation leaves alone and that have one lower-case form.
 PLAIN = re.compile("[!-;=-~À-ÖØ-öø-ÿ]+").fullmatch
 
@@ -39,19 +41,25 @@ class WordTable(dict):
         self.tokenizer, self.model = tokenizer, tokenizer.model
         self.split = regex.compile(pattern).findall
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.letters = str.maketrans({c: as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xC0, 0x100))})
-        self.pieces: dict[str, list[int]] = {}
+        self.letters = {c: as_bytes.pre_tokenize_str(c)[0][0] if c > "\x7f" else c for c in map(chr, range(0x100))}
+        self.pieces: dict[str, array] = {}
         self.ids, self.ends = array("I"), array("q")
 
+    def as_bytes(self, piece: str) -> str:
+        """The characters that stand for the bytes of ``piece`` in the vocabulary."""
+        return "".join(map(self.letters.__getitem__, piece))
+
     def __missing__(self, word: bytes) -> int:
         text = word.decode("utf-8", "replace")
         if PLAIN(text):
             text = text.lower()
-            for piece in (text,) if text.isalpha() else self.split(text):
+            # Most words are letters, with one other character after them at most.
+            for piece in ((text,) if text.isalpha() else (text[:-1], text[-1]) if text[:-1].isalpha()
+                          else self.split(text)):
                 known = self.pieces.get(piece)
                 if known is None:
-                    known = [t.id for t in self.model.tokenize(
-                        piece if piece.isascii() else piece.translate(self.letters))]
+                    known = array("I", map(TOKEN_ID, self.model.tokenize(
+                        piece if piece.isascii() else self.as_bytes(piece))))
                     self.pieces[piece] = known
                 self.ids.extend(known)
         else:
@@ -96,10 +104,10 @@ class TextEncoder:
         words = [(t or b"").split() for t in texts]
         counts = np.array([len(w) for w in words], np.int64)
         at = np.fromiter(map(self.table.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
-        ends = np.concatenate(([0], np.array(self.table.ends, np.int64)))
+        ends = np.concatenate(([0], np.array(self.table.ends, np.int64))).astype(np.int32)
         lengths = (ends[1:] - ends[:-1])[at]
         total = np.concatenate(([0], np.cumsum(lengths)))
-        source = np.repeat(ends[at] - total[:-1], lengths) + np.arange(total[-1])
+        source = np.repeat((ends[at] - total[:-1]).astype(np.int32), lengths) + np.arange(total[-1], dtype=np.int32)
         per_text = np.diff(total[np.concatenate(([0], np.cumsum(counts)))])
         return np.array(self.table.ids, np.uint32)[source], per_text
 
