@@ -51,7 +51,7 @@ class WordTable(dict):
 
     def __missing__(self, word: bytes) -> int:
         text = word.decode("utf-8", "replace")
-        if PLAIN(text):
+        if text.isascii() and text.isalpha() or PLAIN(text):
             text = text.lower()
             # Most words are letters, with one other character after them at most.
             for piece in ((text,) if text.isalpha() else (text[:-1], text[-1]) if text[:-1].isalpha()
@@ -101,7 +101,8 @@ class TextEncoder:
             return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(f) for f in found], np.int64)
         if self.table is None or len(self.table) > MOST_WORDS:
             self.table = WordTable(self.tokenizer, self.pattern)
-        words = [(t or b"").split() for t in texts]
+        # Small letters make fewer distinct words; special tokens must stay as they are.
+        words = [(t if b"<|" in t else t.lower()).split() if t else [] for t in texts]
         counts = np.array([len(w) for w in words], np.int64)
         at = np.fromiter(map(self.table.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
         ends = np.concatenate(([0], np.array(self.table.ends, np.int64))).astype(np.int32)
