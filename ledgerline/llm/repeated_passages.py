@@ -35,7 +35,7 @@ GROUP_BYTES = 12 << 20
 #: Documents from which the groups' boundaries are estimated; they only balance the groups.
 SAMPLED = 5_000
 NO_ID = (1 << 63) - 1
-NODES = "group int, doc_ids binary, counts binary, nodes binary"
+NODES = "group long, doc_ids binary, counts binary, nodes binary"
 REPEATS = "doc_id long, nodes binary"
 
 
@@ -72,8 +72,13 @@ def _packed(ids: np.ndarray, nodes: np.ndarray) -> tuple[bytes, bytes, bytes]:
     return (ids[first].tobytes(), np.diff(np.append(first, len(ids))).astype(np.int32).tobytes(), nodes.tobytes())
 
 
-def repeated_nodes(texts: DataFrame, length: int) -> DataFrame:
-    """``(doc_id, nodes)``: passages of the document that one with a smaller id has too."""
+def slice_nodes(texts: DataFrame, length: int) -> DataFrame:
+    """What each slice of documents sends to the groups.
+
+    Repeats within a slice are settled there.  They need no comparison, so each
+    slice has a negative group of its own for them, however many slices hold
+    the same text.
+    """
     bounds = group_bounds(texts, length)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +92,6 @@ def repeated_nodes(texts: DataFrame, length: int) -> DataFrame:
                 continue
             nodes, owner = window_hashes(hashes, length)[starts], ids[order][text]
             distinct, first, which = np.unique(nodes, return_index=True, return_inverse=True)
-            # Repeats within the slice are settled: they go along as group -1.
             again = np.flatnonzero(owner > owner[first[which]])
             sent = np.sort(first)
             group = np.searchsorted(bounds, _prefixes(hashes, starts[sent]), side="right")
@@ -95,12 +99,19 @@ def repeated_nodes(texts: DataFrame, length: int) -> DataFrame:
                 chosen = sent[group == g]
                 yield _row(g, owner[chosen], nodes[chosen])
             if len(again):
-                yield _row(-1 - int(nodes[0] % np.uint64(1 << 30)), owner[again], nodes[again])
+                yield _row(-1, owner[again], nodes[again])
 
     def _row(group: int, ids: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([group], pa.int32()), *([x] for x in _packed(ids, nodes))],
+        return pa.RecordBatch.from_arrays([pa.array([group], pa.int64()), *([x] for x in _packed(ids, nodes))],
                                           ["group", "doc_ids", "counts", "nodes"])
 
+    own = -1 - F.monotonically_increasing_id()
+    return (texts.mapInArrow(suffixes, NODES)
+            .withColumn("group", F.when(F.col("group") < 0, own).otherwise(F.col("group"))))
+
+
+def repeated_nodes(texts: DataFrame, length: int) -> DataFrame:
+    """``(doc_id, nodes)``: passages of the document that one with a smaller id has too."""
     def subtree(table: pa.Table) -> pa.Table:
         """The nodes of one group that several documents reach, for all but the first of these."""
         ids = np.concatenate([np.repeat(np.frombuffer(i, np.int64), np.frombuffer(c, np.int32))
@@ -119,7 +130,7 @@ def repeated_nodes(texts: DataFrame, length: int) -> DataFrame:
                          "nodes": pa.array([n.tobytes() for n in np.split(nodes, cuts[1:])] if len(ids) else [],
                                            pa.binary())})
 
-    return texts.mapInArrow(suffixes, NODES).groupBy("group").applyInArrow(subtree, REPEATS)
+    return slice_nodes(texts, length).groupBy("group").applyInArrow(subtree, REPEATS)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:

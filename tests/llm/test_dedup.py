@@ -3,10 +3,11 @@
 import re
 from collections import defaultdict
 
+from ledgerline.llm import repeated_passages
 from ledgerline.llm.boilerplate import remove_boilerplate
 from ledgerline.llm.exact_dedup import equal_texts
 from ledgerline.llm.near_dedup import similar_documents
-from ledgerline.llm.repeated_passages import remove_repeats
+from ledgerline.llm.repeated_passages import remove_repeats, slice_nodes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -50,6 +51,16 @@ def test_remove_repeats(docs, rows, empty):
     assert remove_repeats(empty).count() == 0
 
 
+def test_slices_with_the_same_text_share_no_group_of_settled_repeats(spark, monkeypatch):
+    text = " ".join(f"w{i}" for i in range(40))
+    monkeypatch.setattr(repeated_passages, "SLICE_BYTES", 4 * len(text))
+    copies = spark.createDataFrame([(i, text) for i in range(40)], "doc_id long, text string").repartition(2)
+    settled = slice_nodes(copies, 13).where("group < 0").groupBy("group").count().collect()
+    assert len(settled) >= 10 and {r["count"] for r in settled} == {1}
+    got = {r.doc_id: r.n_removed for r in remove_repeats(copies).collect()}
+    assert got == {i: 40 if i else 0 for i in range(40)}
+
+
 def test_remove_boilerplate(docs, rows, empty):
     sites = defaultdict(set)
     for _, text, _, source, *_ in rows:
