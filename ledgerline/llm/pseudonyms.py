@@ -25,15 +25,25 @@ from ledgerline.llm.storage import documents
 
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
+#: Groups of four within a card number or an IBAN, which are no phone number.
+FOURS = r"(?!(?:\d{1,3}[ -])?(?:\d{4}[ -]){3}\d|(?<=\b\w{4}[ -])\d{4}[ -]\d{4}\b)"
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "date": r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\w-])",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?!\w|-\d)",
-    "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{2,4}(?:[ .-]\d{2,4})?(?!\w|[.-]\d)"
+    "phone": rf"(?<![\w.]){FOURS}(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)|\d{{2,4}})[ .-]\d{{3,4}}"
+             r"[ .-]\d{2,4}(?:[ .-]\d{2,4})?(?!\w|[.-]\d)"
              r"|(?<!\w)\+\d{9,15}(?!\w)",
 }
+#: Lengths of card numbers by their first two digits, where it isn't 16.
+CARD_LENGTHS = {"34": 15, "37": 15, "30": 14, "36": 14, "38": 14}
+IBAN_LENGTHS = {country: int(length) for length, countries in (entry.split(":") for entry in (
+    "15:NO 16:BE 18:DK,FI,FO,GL,NL,SD,FK 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV "
+    "22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA 23:AE,GI,IL,IQ,OM,SO,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG "
+    "25:LY,PT,ST 26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM 28:AL,AZ,BY,CY,DO,GT,HU,LB,NI,PL,SV "
+    "29:BR,EG,PS,QA,UA 30:JO,KW,MU,YE 31:MT,SC 32:LC 33:RU").split()) for country in countries.split(",")}
 RESULT = "doc_id long, text string, replaced array<struct<kind: string, start: int, end: int>>"
 
 
@@ -123,6 +133,32 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
     return _refill(text, country + _symbols(plain[len(country):], mapping))
 
 
+def _readings(text: str, start: int, first: str) -> Iterator[tuple[str, int]]:
+    """``(kind, end)`` of the values that may begin at ``start``, the likeliest first.
+
+    ``first`` is the first kind whose pattern matches there.  Patterns take in
+    short numbers and capitals that follow a card number or an IBAN, so these
+    are also read up to each earlier gap, and first of all at their usual length.
+    """
+    kinds = list(PATTERNS)
+    for kind in kinds[kinds.index(first):]:
+        match = re.compile(PATTERNS[kind], re.ASCII).match(text, start)
+        if not match:
+            continue
+        if kind not in ("card", "iban"):
+            yield kind, match.end()
+            continue
+        ends, length = {}, 0
+        for i in range(start, match.end()):
+            length += text[i].isalnum()
+            if i + 1 == match.end() or text[i].isalnum() and not text[i + 1].isalnum():
+                ends[length] = i + 1
+        usual = IBAN_LENGTHS.get(text[start:start + 2]) if kind == "iban" else CARD_LENGTHS.get(text[start:start + 2], 16)
+        for length in sorted(ends, key=lambda n: (n != usual, -n)):
+            if length >= (13 if kind == "card" else 12):
+                yield kind, ends[length]
+
+
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """``(doc_id, text, replaced)``: the text with pseudonyms, and what they replace.
 
@@ -142,12 +178,17 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
             if text is None or not hint(text):
                 return text, []
             whole, spans, parts, at = text.decode("utf-8", "replace"), [], [], 0
-            for match in search.finditer(whole):
-                new = known(match.lastgroup, match[0])
-                if new is not None:
-                    spans.append({"kind": match.lastgroup, "start": match.start(), "end": match.end()})
-                    parts += [whole[at:match.start()], new]
-                    at = match.end()
+            match = search.search(whole)
+            while match:
+                start, after = match.start(), match.start() + 1
+                for kind, end in _readings(whole, start, match.lastgroup):
+                    new = known(kind, whole[start:end])
+                    if new is not None:
+                        spans.append({"kind": kind, "start": start, "end": end})
+                        parts += [whole[at:start], new]
+                        at = after = end
+                        break
+                match = search.search(whole, after)
             return "".join([*parts, whole[at:]]).encode("utf-8"), spans
 
         for rows, texts in text_slices(batches):

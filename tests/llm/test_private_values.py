@@ -49,3 +49,29 @@ def test_pseudonyms_are_valid_linked_and_leave_the_rest(spark):
         assert [texts[i][s.start:s.end] for s in got[i].replaced] == [value, value]
         assert pseudonym(got[i].replaced[0].kind, new, b"key")
     assert [got[i].text for i in (6, 7, 8)] == [plain, None, ""]
+
+
+def _replaced(spark, texts):
+    """The values found in each text, after a check that only these change."""
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)
+    found = {}
+    for r in pseudonymize(docs, b"key").collect():
+        text, new, at = texts[r.doc_id], r.text, 0
+        assert len(new) == len(text)
+        for s in r.replaced:
+            assert new[at:s.start] == text[at:s.start] and new[s.start:s.end] != text[s.start:s.end]
+            at = s.end
+        assert new[at:] == text[at:]
+        found[r.doc_id] = [(s.kind, text[s.start:s.end]) for s in r.replaced]
+    return [found[i] for i in range(len(texts))]
+
+
+def test_values_beside_short_numbers_and_capitals(spark):
+    # Card numbers and accounts are made up for the test or published as examples.
+    card, amex, iban = "4111 1111 1111 1111", "3782 822463 10005", "ES91 2100 0418 4502 0005 1332"
+    cases = [(f"{card} 12/27", [("card", card)]), (f"{card} 123", [("card", card)]), (f"No 12 {card}", [("card", card)]),
+             (f"{amex} 09/28", [("card", amex)]), (f"{card} {card}", [("card", card)] * 2),
+             (f"{iban} BIC CAIXESBBXXX", [("iban", iban)]), (f"{iban} CAIXESBBXXX", [("iban", iban)]),
+             (f"REF AB12 {iban}", [("iban", iban)]), (f"{iban} {card} 12/27", [("iban", iban), ("card", card)]),
+             ("4111 1111 1111 1112 12/27", []), ("4532 0151 1283 0367", [])]
+    assert _replaced(spark, [text for text, _ in cases]) == [values for _, values in cases]
