@@ -27,15 +27,28 @@ ROUNDS = 8
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 #: Groups of four within a card number or an IBAN, which are no phone number.
 FOURS = r"(?!(?:\d{1,3}[ -])?(?:\d{4}[ -]){3}\d|(?<=\b\w{4}[ -])\d{4}[ -]\d{4}\b)"
+#: A digit of a phone number with the gap before it; the area code may stand in brackets.
+DIGIT = r"(?:[ ./-]|[ .-]?\(|\)[ ./-]?)?\d"
+PHONES = [
+    # From abroad: North America, France and Spain have fixed lengths, others up to 15 digits.
+    rf"(?<!\w)\+1(?:{DIGIT}){{10}}(?!\w)",
+    rf"(?<!\w)(?:\+|00)3[34](?: ?\(0\))?(?:{DIGIT}){{9}}(?!\w)",
+    rf"(?<!\w)(?:\+[1-9]|00(?=4[49]|[1-9]\d{{0,2}}[ ./(-])[1-9])(?:{DIGIT}){{8,14}}(?!\w)",
+    # With a leading 0: five pairs, an area code with the number, or no gaps.
+    rf"(?<![\w.-]){FOURS}0[1-9](?:(?: \d\d){{4}}|(?:\.\d\d){{4}}|(?:-\d\d){{4}})(?!\w|[.-]\d)",
+    rf"(?<![\w.-]){FOURS}(?:\(0[1-9]\d{{0,4}}\) ?|0[1-9]\d{{0,4}}(?: ?[/-] ?|[ .]))\d(?:[ .-]?\d){{4,11}}(?!\w|[.-]\d)",
+    r"(?<![\w.-])0[1-9]\d{8,10}(?![\w-]|\.\d)",
+    # Spain, and groups as in North America.
+    rf"(?<![\w.-]){FOURS}[6-9]\d\d(?:[ .-]\d\d){{3}}(?!\w|[.-]\d)",
+    rf"(?<![\w.]){FOURS}(?:\(\d{{2,4}}\)|\d{{2,4}})[ .-]\d{{3,4}}[ .-]\d{{2,4}}(?:[ .-]\d{{2,4}})?(?!\w|[.-]\d)",
+]
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "date": r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\w-])",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?!\w|-\d)",
-    "phone": rf"(?<![\w.]){FOURS}(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)|\d{{2,4}})[ .-]\d{{3,4}}"
-             r"[ .-]\d{2,4}(?:[ .-]\d{2,4})?(?!\w|[.-]\d)"
-             r"|(?<!\w)\+\d{9,15}(?!\w)",
+    "card": r"(?<![\w.-])(?!00)\d(?:[ -]?\d){12,18}(?!\w|-\d)",
+    "phone": "|".join(PHONES),
 }
 #: Lengths of card numbers by their first two digits, where it isn't 16.
 CARD_LENGTHS = {"34": 15, "37": 15, "30": 14, "36": 14, "38": 14}
@@ -129,8 +142,13 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
         return dt.date.fromordinal(FIRST_DAY + mapping(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1)).strftime(form)
     if not 9 <= len(plain) <= 15:
         return None
-    country = re.match(r"\+(\d{1,3})(?=[ .(-])|", text)[1] or ""
-    return _refill(text, country + _symbols(plain[len(country):], mapping))
+    # The country code and a leading 0 stay; after such a 0, no other 0 follows.
+    country = re.match(r"(?:(?:\+|00)\d{1,3}(?=[ ./(-]))?(?: ?\(0\))?", text)[0]
+    fixed = "".join(c for c in country if c.isdigit())
+    if not country and re.match(r"\(?0[1-9]", text):
+        least = 10 ** (len(plain) - 2)
+        return _refill(text, f"0{least + mapping(int(plain) - least, 9 * least)}")
+    return _refill(text, fixed + _symbols(plain[len(fixed):], mapping))
 
 
 def _readings(text: str, start: int, first: str) -> Iterator[tuple[str, int]]:

@@ -75,3 +75,19 @@ def test_values_beside_short_numbers_and_capitals(spark):
              (f"REF AB12 {iban}", [("iban", iban)]), (f"{iban} {card} 12/27", [("iban", iban), ("card", card)]),
              ("4111 1111 1111 1112 12/27", []), ("4532 0151 1283 0367", [])]
     assert _replaced(spark, [text for text, _ in cases]) == [values for _, values in cases]
+
+
+def test_phone_numbers_of_four_languages(spark):
+    # Numbers are made up for the test.
+    numbers = ["+49 170 1234567", "+49 (0)170 1234567", "0170 1234567", "0170/1234567", "(030) 123 45 67", "030 1234567",
+               "0049 170 1234567", "01701234567", "+49 30 12 34 56 78", "06 12 34 56 78", "06.12.34.56.78", "0612345678",
+               "+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "+33612345678", "0033 6 12 34 56 78", "+34 612 345 678",
+               "+34 612 34 56 78", "612 34 56 78", "612 345 678", "91 234 56 78", "+44 20 7946 0958", "020 7946 0958",
+               "07700 900123", "+1 614 555 8001", "+1 (614) 555-8001", "(614) 555-8001", "614-555-8001"]
+    assert _replaced(spark, [f"Tel. {n}, or {n}." for n in numbers]) == [[("phone", n)] * 2 for n in numbers]
+    news = [pseudonym("phone", n, b"key") for n in numbers if re.match(r"\(?0[1-9]", n)]
+    assert _replaced(spark, news) == [[("phone", n)] for n in news]
+    lists = ["06 12 34 56 78 06 98 76 54 32", "+33 6 12 34 56 78 2024"]
+    assert _replaced(spark, lists) == [[("phone", lists[0][:14]), ("phone", lists[0][15:])], [("phone", lists[1][:17])]]
+    plain = ["ISBN 0-306-40615-2", "0.123456789", "id 0001234567", "2001-02-30 11:22", "0123 4567", "1234567 1234"]
+    assert _replaced(spark, plain) == [[]] * len(plain)
