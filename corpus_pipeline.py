@@ -49,7 +49,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every document in sequences of 2048 tokens."""
+    """The token ids of every document, with their place in sequences of 2048 tokens."""
     return pack_documents(docs, tokenizer_spec())
 
 

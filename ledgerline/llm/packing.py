@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerline.llm.arrow_text import text_slices
 from ledgerline.llm.storage import documents, stored
@@ -26,21 +27,20 @@ GROUP_ITEMS = 50_000
 BRANCHES = 8
 #: A sequence with at most this share of its length free is closed.
 NEARLY_FULL = 1 / 256
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
+PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 
 
-def token_pieces(docs: DataFrame, spec: str, longest: int, end_id: int, with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, spec: str, longest: int, end_id: int) -> DataFrame:
     """Each document's ids and ``end_id``, cut only where longer than ``longest``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids
-    before it), ``length``, ``ids_crc32`` (of little-endian 32-bit ids) and
-    ``ids``, which is null unless ``with_ids``.  A null or empty text is its
-    end id alone.
+    before it), ``length`` and ``ids``.  A null or empty text is its end id
+    alone.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
             ids, counts = encoder(spec).encode_documents(texts, end_id)
-            ids, ends = ids.astype("<u4"), np.cumsum(counts)
+            ids, ends = ids.astype(np.int32), np.cumsum(counts)
             pieces = -(-counts // longest)
             row = np.repeat(np.arange(len(counts)), pieces)
             piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -50,8 +50,7 @@ def token_pieces(docs: DataFrame, spec: str, longest: int, end_id: int, with_ids
             spans = [ids[a:b] for a, b in zip(at.tolist(), (at + length).tolist())]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": rows.column("doc_id").take(pa.array(row)), "piece": pa.array(piece, pa.int32()),
-                "start": start, "length": length, "ids_crc32": pa.array([zlib.crc32(s) for s in spans], pa.int64()),
-                "ids": pa.array([s.astype(np.int32) if with_ids else None for s in spans], pa.list_(pa.int32()))})
+                "start": start, "length": length, "ids": pa.array(spans, pa.list_(pa.int32()))})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
@@ -121,19 +120,30 @@ def pack_items(items: DataFrame, capacity: int) -> DataFrame:
         groups = merged
 
 
-def pack_documents(docs: DataFrame, spec: str, capacity: int = 2048, end_id: int = 0,
-                   with_ids: bool = False) -> DataFrame:
-    """The pieces of ``token_pieces`` with ``sequence_id`` and ``offset``.
+def with_checksums(packed: DataFrame) -> DataFrame:
+    """``packed`` with ``ids_crc32``, the checksum of its ``ids`` as little-endian 32-bit numbers."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            ids = rows.column("ids")
+            values, ends = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_pylist()
+            sums = [zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:])]
+            yield rows.append_column("ids_crc32", pa.array(sums, pa.int64()))
 
-    Every row is packed, also those that repeat a ``doc_id`` or have none.
-    An empty table gives no rows.
+    return packed.mapInArrow(add, StructType([*packed.schema, StructField("ids_crc32", LongType())]))
+
+
+def pack_documents(docs: DataFrame, spec: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+    """The pieces of ``token_pieces`` with ``sequence_id``, ``offset`` and ``ids_crc32``.
+
+    A sequence is the ``ids`` of its pieces in the order of ``offset``.  Every
+    row is packed, also those that repeat a ``doc_id`` or have none.  An empty
+    table gives no rows.
     """
-    pieces = stored(token_pieces(docs, spec, capacity, end_id, with_ids)
+    pieces = stored(token_pieces(docs, spec, capacity, end_id)
                     .withColumn("item", F.monotonically_increasing_id()), "token-pieces")
-    packed = pieces.join(pack_items(pieces, capacity), "item").drop("item")
-    return packed if with_ids else packed.drop("ids")
+    return with_checksums(pieces.join(pack_items(pieces, capacity), "item").drop("item"))
 
 
 def document_packing(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """The place of each document in sequences of 2048 tokens."""
-    return pack_documents(documents(spark, data_dir), tokenizer_spec(tokenizer))
+    """The place of each document in sequences of 2048 tokens, with checksums of the packed ids."""
+    return pack_documents(documents(spark, data_dir), tokenizer_spec(tokenizer)).drop("ids")

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import packed
 from ledgerline.llm import simple8b
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.token_files import read_token_files, write_token_files
@@ -53,3 +54,16 @@ def test_packing(docs, rows, empty):
         assert sum(n for _, n in parts) <= 512
     assert len(sequences) <= 1 + 1.05 * sum(r.length for r in got) / 512
     assert pack_documents(empty, tokenizer_spec()).count() == 0
+
+
+def test_packed_sequences_hold_the_ids_of_their_documents(spark, docs, rows):
+    want = {r[0]: _ids(r[1], 0).tolist() for r in rows}
+    sequences = defaultdict(list)
+    for r in packed(spark, docs, "").collect():
+        sequences[r.sequence_id].append((r.offset, r.doc_id, r.start, r.length, r.ids))
+    assert sum(start == 0 for parts in sequences.values() for _, _, start, _, _ in parts) == len(rows) + 1
+    for parts in sequences.values():
+        sequence = [i for _, _, _, _, ids in sorted(parts) for i in ids]
+        assert len(sequence) <= 2048
+        for offset, doc_id, start, length, _ in parts:
+            assert sequence[offset:offset + length] == want[doc_id][start:start + length]
