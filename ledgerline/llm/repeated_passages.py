@@ -1,17 +1,14 @@
 """Remove passages that an earlier document has already.
 
-A passage of ``length`` words is the path from the root of a suffix tree of the
-corpus to depth ``length``.  If several documents share it, a node lies there
-or below: a deep internal node, a repeat.  The tree is never built whole.
-Suffixes are dealt by prefix to groups that fit in memory, and each group builds
-the part of the tree below its prefixes.  Prefixes vary in length: their
-boundaries are quantiles of word codes, four words deep, so a frequent first
-word is split by the words that follow it.
+A passage is a window of ``length`` words, and its node is the 64-bit hash of
+these words.  Windows are compared by node; suffixes aren't ordered, so a longer
+repeat shows only as a run of windows.
 
-Only nodes of depth ``length`` matter here, so trees are cut there and a node's
-path is a 64-bit hash.  Each slice of documents sends a node once, with the
-smallest document that has it; a passage found everywhere thus costs a group
-one entry for each slice.
+Windows are dealt by prefix to groups that fit in memory.  The groups'
+boundaries are quantiles of word codes, four words deep, so a frequent first
+word is split by the words that follow it.  Each slice of documents sends a
+node once, with the smallest document that has it; a passage found everywhere
+thus costs a group one entry for each slice.
 """
 
 from __future__ import annotations
@@ -30,7 +27,7 @@ from ledgerline.llm.word_hashes import WordHashes, window_hashes, window_starts
 
 LENGTH = 13
 SLICE_BYTES = 8 << 20
-#: Text per group, about 2 million suffixes.
+#: Text per group, about 2 million windows.
 GROUP_BYTES = 12 << 20
 #: Documents from which the groups' boundaries are estimated; they only balance the groups.
 SAMPLED = 5_000
@@ -40,7 +37,7 @@ REPEATS = "doc_id long, nodes binary"
 
 
 def _prefixes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The first four words of suffixes as one number that sorts like them, 15 or 16 bits for each word."""
+    """The first four words of windows as one number that sorts like them, 15 or 16 bits for each word."""
     codes = hashes >> np.uint64(48)
     out = codes[starts] >> np.uint64(1)
     for k in (1, 2, 3):
@@ -49,7 +46,7 @@ def _prefixes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def group_bounds(texts: DataFrame, length: int) -> np.ndarray:
-    """Prefixes that part the suffixes into groups of about ``GROUP_BYTES`` of text."""
+    """Prefixes that part the windows into groups of about ``GROUP_BYTES`` of text."""
     size, rows = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count(F.lit(1))).first()
     groups = max(1, -(-size // GROUP_BYTES))
 
@@ -81,7 +78,7 @@ def slice_nodes(texts: DataFrame, length: int) -> DataFrame:
     """
     bounds = group_bounds(texts, length)
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHashes()
         for rows, found in text_slices(batches, limit=SLICE_BYTES):
             ids = rows.column("doc_id").to_numpy()
@@ -106,13 +103,13 @@ def slice_nodes(texts: DataFrame, length: int) -> DataFrame:
                                           ["group", "doc_ids", "counts", "nodes"])
 
     own = -1 - F.monotonically_increasing_id()
-    return (texts.mapInArrow(suffixes, NODES)
+    return (texts.mapInArrow(windows, NODES)
             .withColumn("group", F.when(F.col("group") < 0, own).otherwise(F.col("group"))))
 
 
 def repeated_nodes(texts: DataFrame, length: int) -> DataFrame:
     """``(doc_id, nodes)``: passages of the document that one with a smaller id has too."""
-    def subtree(table: pa.Table) -> pa.Table:
+    def shared(table: pa.Table) -> pa.Table:
         """The nodes of one group that several documents reach, for all but the first of these."""
         ids = np.concatenate([np.repeat(np.frombuffer(i, np.int64), np.frombuffer(c, np.int32))
                               for i, c in zip(table["doc_ids"].to_pylist(), table["counts"].to_pylist())])
@@ -130,7 +127,7 @@ def repeated_nodes(texts: DataFrame, length: int) -> DataFrame:
                          "nodes": pa.array([n.tobytes() for n in np.split(nodes, cuts[1:])] if len(ids) else [],
                                            pa.binary())})
 
-    return slice_nodes(texts, length).groupBy("group").applyInArrow(subtree, REPEATS)
+    return slice_nodes(texts, length).groupBy("group").applyInArrow(shared, REPEATS)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
