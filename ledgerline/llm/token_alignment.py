@@ -23,9 +23,12 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 from ledgerline.llm.arrow_text import text_slices
-from ledgerline.llm.ragged import MOST_VALUES, MOST_WORDS, Ragged, at_ends
+from ledgerline.llm.ragged import MOST_VALUES, Ragged, at_ends
 from ledgerline.llm.storage import documents, stored
 
+#: Words known at a time, and bytes of text aligned together; the memory of a Python worker bounds both.
+MOST_WORDS = 200_000
+BLOCK_BYTES = 1 << 20
 #: Words with the space before them, signs up to the next space or letter, and the rest up to a word's end.
 WORDS = regex.compile(r" ?\p{L}+| ?[^\p{L}\s']++(?= |\p{L}|\Z)|[^\p{L}]+\p{L}*").findall
 #: Pieces that join a letter with another character, or a space with a character before it.
@@ -174,7 +177,7 @@ def align_texts(docs: DataFrame, a_spec: str, b_model: bytes) -> DataFrame:
         from pyspark import TaskContext
 
         first = TaskContext.get().partitionId() << 32
-        for block, (rows, texts) in enumerate(text_slices(batches), first):
+        for block, (rows, texts) in enumerate(text_slices(batches, limit=BLOCK_BYTES), first):
             found = aligner(a_spec, b_model).align([(t or b"").decode("utf-8", "replace") for t in texts], block)
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *found.columns], ["doc_id", *found.schema.names])
 
