@@ -63,7 +63,8 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.nda
     Each stretch of bytes between two ends, of either list, belongs to one
     token of each; no other stretch belongs to the same two.
     """
-    ends = np.union1d(a_ends, b_ends)
+    ends = np.sort(np.concatenate((a_ends, b_ends)), kind="stable")  # two sorted runs, merged
+    ends = ends[np.diff(ends, prepend=0) > 0]
     return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends), ends
 
 
@@ -103,13 +104,26 @@ class Aligner:
         self.sizes = np.zeros((0, 3), np.int64)
         self.links = Ragged("q")
 
+    def _changed(self, words: list[str], a_ids: list[list[int]], b_ids: list[list[int]]) -> list[int]:
+        """Places of the words that one of the tokenizers doesn't give back as they are."""
+        plain = [word.encode() for word in words]
+        lengths = list(map(len, plain))
+        # Nearly always all words come back, and comparing them in a row settles it.
+        for ids, tokens, sizes in ((a_ids, self.a_bytes, self.a_lengths), (b_ids, self.b_bytes, self.b_lengths)):
+            flat = list(chain.from_iterable(ids))
+            ends = np.concatenate(([0], np.cumsum(sizes[flat])))[np.cumsum(list(map(len, ids)))]
+            if b"".join(map(tokens.__getitem__, flat)) != b"".join(plain) or (ends != np.cumsum(lengths)).any():
+                break
+        else:
+            return []
+        return [i for i, (word, a, b) in enumerate(zip(plain, a_ids, b_ids))
+                if not b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == word]
+
     def _learn(self, words: list[str]) -> None:
         """Align new words; one whose bytes don't come back counts minus one tokens."""
         a_ids = [found.ids for found in self.a.encode_batch_fast(words, add_special_tokens=False)]
         b_ids = self.b.encode(words, num_threads=1)
-        bad = [i for i, (word, a, b) in enumerate(zip(words, a_ids, b_ids))
-               if not b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b))
-               == word.encode()]
+        bad = self._changed(words, a_ids, b_ids) if words else []
         for i in bad:
             a_ids[i] = b_ids[i] = []
         n_a, n_b = np.array(list(map(len, a_ids)), np.int64), np.array(list(map(len, b_ids)), np.int64)
@@ -145,14 +159,16 @@ class Aligner:
         rows = [r if good else r[:0] for r, good in zip(rows, whole)]
         totals = np.array([sizes[r].sum(0) for r in rows]).reshape(-1, 3)
         links, after = self.links.take(np.concatenate([*rows, np.zeros(0, np.int64)]))
-        linked, places, counts = np.unique(links, return_inverse=True, return_counts=True)
+        numbered = pa.array(links).dictionary_encode()
+        linked = numbered.dictionary.to_numpy()
+        counts = np.bincount(numbered.indices.to_numpy(), minlength=len(linked))
         pairs = pa.StructArray.from_arrays(
             [(linked >> 32).astype(np.int32), (linked & 0xFFFFFFFF).astype(np.int32), counts], ["a", "b", "n"])
         return pa.RecordBatch.from_pydict({
             "n_a": totals[:, 0], "n_b": totals[:, 1], "n_groups": totals[:, 2],
             "groups": [";".join(map(self.groups.__getitem__, r.tolist())) for r in rows],
             "block": np.full(len(texts), block),
-            "links": pa.ListArray.from_arrays(at_ends(after, list(map(len, rows))).astype(np.int32), places.astype(np.int32)),
+            "links": pa.ListArray.from_arrays(at_ends(after, list(map(len, rows))).astype(np.int32), numbered.indices),
             "pairs": pa.ListArray.from_arrays(pa.array([0, *[len(linked)] * len(texts)], pa.int32()), pairs,
                                               mask=pa.array([False, *[True] * (len(texts) - 1)]))})
 
