@@ -2,7 +2,9 @@
 
 Two words can only be that near if one of two non-overlapping pairs of letters
 (bigrams) of the one also stands in the other, shifted by one place at most.
-Choosing rare bigrams keeps the number of words to compare small.
+The change then lies before or behind that bigram, so the words are equal from
+it to one of their ends.  Choosing rare bigrams and comparing those ends keeps
+the number of words to compare small.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ from ledgerline.operators.graph import walk_to_root
 RUNS = re.compile("[a-zÀ-ÿ]+").findall
 #: Distinct words that a task counts before it passes them on.
 MOST_COUNTED = 300_000
-#: What one inserted, deleted or replaced character does to a bigram's place and to the word's length.
-SHIFTS = [(0, 0), (0, 1), (1, 1), (0, -1), (-1, -1)]
+#: The word up to the end of the bigram at ``place``, and from its start on, marked apart.
+ENDS = "array(concat('<', substring(word, 1, place + 2)), concat('>', substring(word, place + 1)))"
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -94,19 +96,17 @@ def near_words(words: DataFrame) -> DataFrame:
 
     marked = stored(words.select("word", "n").mapInArrow(
         mark, "word string, n long, last string, places array<int>, pivots array<int>"), "word-bigrams")
-    gram = F.expr("substring(word, place + 1, 2)")
-    shifts = F.array(*[F.struct(F.lit(place).alias("place"), F.lit(length).alias("length")) for place, length in SHIFTS])
+    # One inserted, deleted or replaced character changes the length by one at most.
     pivots = (marked.select("word", "n", "last", F.explode("pivots").alias("place"))
-              .select("word", "n", "last", "place", gram.alias("gram"), F.explode(shifts).alias("by"))
-              .select("word", "n", "last", "gram", (F.col("place") + F.col("by.place")).alias("place"),
-                      (F.length("word") + F.col("by.length")).alias("length")))
+              .select("word", "n", "last", F.explode(F.expr(ENDS)).alias("end"))
+              .select("word", "n", "last", "end", F.explode(F.expr(
+                  "transform(array(-1, 0, 1), more -> length(word) + more)")).alias("length")))
     others = (marked.select("word", "n", "last", F.explode("places").alias("place"))
               .select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("last").alias("other_last"),
-                      gram.alias("other_gram"), F.col("place").alias("other_place"),
-                      F.length("word").alias("other_length")))
+                      F.explode(F.expr(ENDS)).alias("other_end"), F.length("word").alias("other_length")))
     # Of two near words, the one whose third bigram is rarer has a pivot among the other's rare bigrams.
-    found = (pivots.join(others, (F.col("gram") == F.col("other_gram")) & (F.col("place") == F.col("other_place"))
-                         & (F.col("length") == F.col("other_length")) & (F.col("last") <= F.col("other_last")))
+    found = (pivots.join(others, (F.col("end") == F.col("other_end")) & (F.col("length") == F.col("other_length"))
+                         & (F.col("last") <= F.col("other_last")))
              .where(F.levenshtein("word", "other", 1) == 1))
     pair = found.select(F.least("word", "other").alias("word"), F.greatest("word", "other").alias("other"),
                         F.when(F.col("word") < F.col("other"), F.col("n")).otherwise(F.col("other_n")).alias("n"),
@@ -141,6 +141,10 @@ def spelling_variants(docs: DataFrame, shortest: int = 5, least: int = 3, times:
     forms = stored(words.join(near.withColumnRenamed("word", "_word"), F.col("word") == F.col("_word"), "left").select(
         "word", F.when(usual, F.col("best.word")).alias("form"), "n",
         F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(usual, best_n).alias("form_n")), "word-forms")
-    roots = walk_to_root(forms, "word", "form").select(F.col("word").alias("_word"), F.col("top").alias("root"))
-    return (forms.join(roots, F.col("word") == F.col("_word"))
-            .select("word", "form", "root", "n", "n_near", "form_n"))
+    # Words without a form are roots, and take no part in following the others.
+    linked = forms.where("form is not null").select("word", "form")
+    last = linked.select(F.col("word").alias("_last"), F.col("form").alias("_root"))
+    roots = (walk_to_root(linked, "word", "form").join(last, F.col("top") == F.col("_last"))
+             .select(F.col("word").alias("_word"), "_root"))
+    return (forms.join(roots, F.col("word") == F.col("_word"), "left")
+            .select("word", "form", F.coalesce("_root", "word").alias("root"), "n", "n_near", "form_n"))
