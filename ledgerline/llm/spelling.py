@@ -99,14 +99,14 @@ def near_words(words: DataFrame) -> DataFrame:
     # One inserted, deleted or replaced character changes the length by one at most.
     pivots = (marked.select("word", "n", "last", F.explode("pivots").alias("place"))
               .select("word", "n", "last", F.explode(F.expr(ENDS)).alias("end"))
-              .select("word", "n", "last", "end", F.explode(F.expr(
-                  "transform(array(-1, 0, 1), more -> length(word) + more)")).alias("length")))
+              .select("word", "n", "last", F.explode(F.expr(
+                  "transform(array(-1, 0, 1), more -> xxhash64(end, length(word) + more))")).alias("mark")))
     others = (marked.select("word", "n", "last", F.explode("places").alias("place"))
               .select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("last").alias("other_last"),
-                      F.explode(F.expr(ENDS)).alias("other_end"), F.length("word").alias("other_length")))
+                      F.explode(F.expr(ENDS)).alias("end"), F.length("word").alias("length"))
+              .select("other", "other_n", "other_last", F.xxhash64("end", "length").alias("other_mark")))
     # Of two near words, the one whose third bigram is rarer has a pivot among the other's rare bigrams.
-    found = (pivots.join(others, (F.col("end") == F.col("other_end")) & (F.col("length") == F.col("other_length"))
-                         & (F.col("last") <= F.col("other_last")))
+    found = (pivots.join(others, (F.col("mark") == F.col("other_mark")) & (F.col("last") <= F.col("other_last")))
              .where(F.levenshtein("word", "other", 1) == 1))
     pair = found.select(F.least("word", "other").alias("word"), F.greatest("word", "other").alias("other"),
                         F.when(F.col("word") < F.col("other"), F.col("n")).otherwise(F.col("other_n")).alias("n"),
