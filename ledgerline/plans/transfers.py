@@ -13,20 +13,18 @@ limit passes, equality passes).
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import conform, ntz, round_half_up
 from ledgerline.operators.ordering import global_order
 from ledgerline.operators.rates import with_rate
+from ledgerline.operators.runs import CommittedRuns
 from ledgerline.operators.settlement import settle_in_order
 from ledgerline.plans.ledger import KZT_RATES_CTE
 from ledgerline.session import run_dir
 from ledgerline.sources.tables import SCHEMA_DDL, load, load_distinct
-from ledgerline.sources.writers import read_table, write_table
 
 
 def prepare_requests(requests: DataFrame, accounts: DataFrame, customers: DataFrame,
@@ -175,45 +173,53 @@ def post(settled: DataFrame, accounts: DataFrame, top: int,
             rows)
 
 
+POSTED = SCHEMA_DDL["bank_transactions"] + ", request_id BIGINT"
+DECIDED = SETTLED_COLUMNS + ", source_id BIGINT, dest_id BIGINT, amount DECIMAL(18,2), currency STRING, " \
+    "rate DECIMAL(18,6), created_at TIMESTAMP_NTZ, description STRING"
+
+
+def with_postings(accounts: DataFrame, posted: DataFrame) -> DataFrame:
+    """``accounts`` after the ledger rows in ``posted``; a null balance stays null."""
+    legs = posted.select(F.col("from_account_id").alias("source_id"), F.col("to_account_id").alias("dest_id"), "amount")
+    return conform(accounts.join(_net(legs), "account_id", "left")
+                   .withColumn("balance", F.col("balance") + F.coalesce("delta", F.lit(0))), SCHEMA_DDL["bank_accounts"])
+
+
 def transfer_posting(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      as_of: dt.datetime | None = None) -> DataFrame:
-    """Post accepted transfers: new balances and new completed ledger rows, written together.
-
-    Writes below ``out_dir``: ``settled`` (this run's decisions), ``postings``
-    (one partition per run: the new ledger rows with their request id, which
-    is also the record of what was posted) and ``accounts`` (the opening
-    balances with all stored postings applied, of this and earlier runs, so
-    a run that stopped before writing them is made good by the next).  Requests already in ``postings`` are not posted again, so
-    re-running with the same folder posts nothing twice: the rerun settles all
-    requests again from the same opening state, reaches the same decisions,
-    and finds every accepted request already posted.
+    """Decide new transfer requests, post the accepted ones, and return all changed balances.
+
+    The first run that sees a request decides it for good.  Later runs start
+    from the balances and daily totals that its postings left, so a request
+    that arrives late can't spend the same money again, whatever its time.
+    Below ``out_dir`` each run adds to ``decisions`` (every request with its
+    status), ``postings`` (ledger rows with their request) and ``accounts``
+    (all accounts after the run).  The three count together, once the run has
+    finished; a run that stops before that changes nothing.
+
+    Returns a row per account that any finished run has posted to, with its
+    balance before all postings and after them.
     """
-    out = (out_dir or run_dir(spark, "transfer_posting")).rstrip("/")
-    stamp = as_of or dt.datetime.now().replace(microsecond=0)
-    run = uuid.uuid4().hex[:12]
-    # Settle every request from the same opening state, so a rerun reaches the
-    # same decisions, and store it with everything posting needs, so balances
-    # and ledger rows derive from one set of decisions.
-    settled = read_table(spark, write_table(settle(_inputs(spark, data_dir), keep=POSTING_COLUMNS),
-                                            f"{out}/settled-{run}"))
-    postings = f"{out}/postings"
-    accounts, tx = load(spark, data_dir, "bank_accounts"), load(spark, data_dir, "bank_transactions")
-    top = tx.agg(F.coalesce(F.max("transaction_id"), F.lit(0))).first()[0]
-    try:
-        done = read_table(spark, postings)
-        settled = settled.join(done.select("request_id"), "request_id", "left_anti")
-        top = max(top, done.agg(F.max("transaction_id")).first()[0] or 0)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":  # else the first run: nothing posted yet
-            raise
-    balances, rows = post(settled, accounts, top, stamp)
-    write_table(rows.withColumn("run", F.lit(run)), postings, mode="append", partition_by=["run"])
-    posted = read_table(spark, postings).select(
-        F.col("from_account_id").alias("source_id"), F.col("to_account_id").alias("dest_id"), "amount")
-    updated = (accounts.join(_net(posted), "account_id", "left")
-               .withColumn("balance", F.col("balance") + F.coalesce("delta", F.lit(0))).drop("delta"))
-    write_table(conform(updated, SCHEMA_DDL["bank_accounts"]), f"{out}/accounts-{run}")
-    return balances
+    runs = CommittedRuns(spark, out_dir or run_dir(spark, "transfer_posting"))
+    accounts = load(spark, data_dir, "bank_accounts")
+    ledger = load_distinct(spark, data_dir, "bank_transactions", "from_account_id", "created_at", "amount_kzt")
+    earlier, decided = runs.read("postings", POSTED), runs.read("decisions", DECIDED)
+    new = load_distinct(spark, data_dir, "transfer_requests").join(decided.select("request_id"), "request_id", "left_anti")
+    sent = ledger.select("transaction_id", "from_account_id", "created_at", "amount_kzt").unionByName(
+        earlier.select("transaction_id", "from_account_id", "created_at", "amount_kzt"))
+    prepared = prepare_requests(new, with_postings(accounts, earlier),
+                                load_distinct(spark, data_dir, "bank_customers", "status", "daily_limit_kzt"),
+                                load(spark, data_dir, "fx_rates"), sent)
+    settled = runs.write("decisions", conform(settle(prepared, keep=POSTING_COLUMNS), DECIDED))
+    top = sent.agg(F.coalesce(F.max("transaction_id"), F.lit(0))).first()[0]
+    _, rows = post(settled, accounts, top, as_of or dt.datetime.now().replace(microsecond=0))
+    posted = earlier.unionByName(runs.write("postings", conform(rows, POSTED)))
+    after = runs.write("accounts", with_postings(accounts, posted))
+    runs.finish()
+    touched = posted.select(F.explode(F.array("from_account_id", "to_account_id")).alias("account_id")).distinct()
+    return conform(accounts.select("account_id", F.col("balance").alias("old_balance")).join(touched, "account_id")
+                   .join(after.select("account_id", F.col("balance").alias("new_balance")), "account_id"),
+                   "account_id BIGINT, old_balance DECIMAL(18,2), new_balance DECIMAL(18,2)")
 
 
 TRANSFER_SETTLEMENT_SQL = f"""

@@ -199,13 +199,35 @@ def test_posting_twice_posts_nothing_new(spark, odd_dir):
         row = moved[account]
         assert row.new_balance is None if row.old_balance is None else row.new_balance - row.old_balance == delta
     second = transfer_posting(spark, odd_dir, out, as_of=dt.datetime(2026, 1, 2))
-    assert second.count() == 0
+    assert {r.account_id: r for r in second.collect()} == moved
     postings = spark.read.parquet(f"{out}/postings")
     assert postings.select("request_id").distinct().count() == postings.count()
     top = spark.read.parquet(f"{odd_dir}/bank_transactions.parquet").agg(F.max("transaction_id")).first()[0]
     assert postings.agg(F.min("transaction_id")).first()[0] == top + 1
 
 
+def _store(tables, folder):
+    """Write the tables of ``_tables`` as an extract."""
+    names = ["transfer_requests", "bank_accounts", "bank_customers", "fx_rates", "bank_transactions"]
+    for name, table in zip(names, tables):
+        table.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+
+def test_late_request_cannot_spend_posted_money(spark, tmp_path):
+    from ledgerline.plans.transfers import transfer_posting
+    accounts, customers = [_account(1, 1, balance="100"), _account(2, 2, balance="7")], [_customer(1), _customer(2)]
+    first, late = _request(1, "ACC001", "ACC002", "80", minutes=5), _request(2, "ACC001", "ACC002", "50")
+    _store(_tables(spark, [first], accounts, customers), f"{tmp_path}/before")
+    _store(_tables(spark, [late, first], accounts, customers), f"{tmp_path}/after")
+    want = {(1, D("100.00"), D("20.00")), (2, D("7.00"), D("87.00"))}
+    assert set(map(tuple, transfer_posting(spark, f"{tmp_path}/before", f"{tmp_path}/out").collect())) == want
+    assert set(map(tuple, transfer_posting(spark, f"{tmp_path}/after", f"{tmp_path}/out").collect())) == want
+    decisions = spark.read.parquet(f"{tmp_path}/out/decisions").collect()
+    assert {(r.request_id, r.status) for r in decisions} == {(1, "OK"), (2, "Insufficient balance")}
+    written = spark.read.parquet(f"{tmp_path}/out/accounts").where("account_id = 1").collect()
+    assert [r.balance for r in written] == [D("20.00")] * 2
+
+
 def test_reruns_do_not_duplicate(spark, small_dir):
     import tempfile
     from ledgerline.plans.maintenance import project_archive, validated_daily_load
