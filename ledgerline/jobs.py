@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from types import ModuleType
 
-from ledgerline.plans import bank, graphs, journal, ledger, maintenance, models, payroll, staff, transfers
+from ledgerline.plans import (
+    audits, bank, day_close, graphs, journal, ledger, maintenance, models, payroll, staff, statements, table_defaults,
+    transfers,
+)
 from ledgerline.streaming import jobs as streams
 
 _MODULE_JOBS: dict[ModuleType, list[str]] = {
@@ -65,8 +68,12 @@ _MODULE_JOBS: dict[ModuleType, list[str]] = {
         "unassigned_staff", "staff_customer_name_overlap", "contact_email_union",
         "staff_listing_order", "staff_missing_contact", "monthly_salary", "staff_tenure",
         "project_name_search", "high_earner_check_option", "department_budget_from_salaries",
-        "project_deadline_extension", "staff_project_overlap",
+        "project_deadline_extension", "staff_project_overlap", "project_info_lines",
     ],
+    day_close: ["bank_day_close"],
+    statements: ["ledger_rate_audit", "account_monthly_statements"],
+    audits: ["staff_integrity_check", "declared_limits_check"],
+    table_defaults: ["first_account_opening", "project_created_date", "department_pay_floor"],
 }
 
 JOBS = {name: getattr(module, name) for module, names in _MODULE_JOBS.items() for name in names}

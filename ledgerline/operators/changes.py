@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ledgerline.functions.expressions import false_if_null
 
@@ -106,3 +107,17 @@ def check_option(rows: DataFrame, view_predicate: Column) -> tuple[DataFrame, Da
     check, an unknown result is rejected: a row must be visible in the view."""
     ok = false_if_null(view_predicate)
     return rows.where(ok), rows.where(~ok)
+
+
+def add_column(schema: StructType, name: str, kind: str, default: str) -> StructType:
+    """``ALTER TABLE .. ADD COLUMN .. DEFAULT``: a table's schema with one more column.
+
+    ``default`` is an SQL literal.  It is kept with the column, and Parquet files
+    that lack the column read as if they held it; a null that a file does hold
+    stays null.  A column that is there already is left as it is.
+    """
+    if name in schema.names:
+        return schema
+    added = StructField(name, StructType.fromDDL(f"{name} {kind}")[name].dataType, True,
+                        {"CURRENT_DEFAULT": default, "EXISTS_DEFAULT": default})
+    return StructType([*schema.fields, added])

@@ -65,3 +65,35 @@ def with_shared_flag(df: DataFrame, column: str, key: str, out: str) -> DataFram
               .withColumnRenamed(column, f"_v_{column}"))
     return (df.join(spread, F.col(column) == F.col(f"_v_{column}"), "left")
             .withColumn(out, F.coalesce(F.col(out), F.lit(False))).drop(f"_v_{column}"))
+
+
+def counted_violations(df: DataFrame, table: str, row_key: Column, rules: list[tuple[str, Column]]) -> DataFrame:
+    """``(table_name, rule, row_key, violations)``: how many rows of each ``row_key`` break a rule.
+
+    As in ``rule_violations``, a rule is broken where its predicate is true, and
+    all rules are judged in one pass.
+    """
+    keyed = df.withColumn("_row_key", row_key)
+    return (rule_violations(keyed, table, "_row_key", rules)
+            .groupBy("table_name", "rule", "row_key").agg(F.count(F.lit(1)).alias("violations")))
+
+
+def with_repeat_flag(df: DataFrame, columns: list[str], out: str) -> DataFrame:
+    """Add boolean ``out``: another stored row has the same values in all of ``columns``.
+
+    Exact copies of a row count as other rows.  As in a UNIQUE constraint, a
+    null in any of the columns makes a row differ from all others.
+    """
+    names = {c: f"_r_{c}" for c in columns}
+    repeated = (df.dropna(subset=columns).groupBy(*[F.col(c).alias(n) for c, n in names.items()])
+                .agg(F.count(F.lit(1)).alias("_times")).where("_times > 1"))
+    same = [F.col(c) == F.col(n) for c, n in names.items()]
+    return (df.join(repeated, same, "left").withColumn(out, F.col("_times").isNotNull())
+            .drop("_times", *names.values()))
+
+
+def with_missing_flag(df: DataFrame, column: str, parent: DataFrame, parent_key: str, out: str) -> DataFrame:
+    """Add boolean ``out``: the non-null ``column`` names no row of ``parent``."""
+    keys = parent.select(F.col(parent_key).alias("_parent")).where("_parent is not null").distinct()
+    return (df.join(keys, F.col(column) == F.col("_parent"), "left")
+            .withColumn(out, F.col(column).isNotNull() & F.col("_parent").isNull()).drop("_parent"))

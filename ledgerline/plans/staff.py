@@ -19,6 +19,7 @@ from ledgerline.functions.expressions import (
     conform,
     exact_mean,
     false_if_null,
+    format_skip_null,
     person_name,
     round_half_up,
     to_whole,
@@ -816,3 +817,17 @@ SELECT s.dept_id AS staff_dept_id, p.dept_id AS project_dept_id, COUNT(DISTINCT
 FROM assignments a, staff s, projects p
 WHERE a.employee_id = s.emp_id AND a.project_id = p.project_id AND s.dept_id <> p.dept_id GROUP BY ALL
 """
+
+
+def project_info_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One readable line per project; missing values print as empty text."""
+    budget = F.col("budget").cast("decimal(12,2)")
+    return load(spark, data_dir, "projects").select("project_id", format_skip_null(
+        "Project: %s - Budget: $%s - Status: %s", "project_name", budget, "status").alias("project_info"))
+
+
+PROJECT_INFO_LINES_SQL = """
+SELECT project_id, 'Project: ' || COALESCE(project_name, '') || ' - Budget: $' || COALESCE(CAST(budget AS VARCHAR), '')
+  || ' - Status: ' || COALESCE(status, '') AS project_info
+FROM projects
+"""
