@@ -8,13 +8,15 @@ Windows are dealt by prefix to groups that fit in memory.  The groups'
 boundaries are quantiles of word codes, four words deep, so a frequent first
 word is split by the words that follow it.  Each slice of documents sends a
 node once, with the smallest document that has it; a passage found everywhere
-thus costs a group one entry for each slice.
+thus costs a group one entry for each slice.  Groups answer to buckets of
+documents, not to single ones: a document's passages lie in many groups, and
+the number of groups grows with the corpus.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +31,14 @@ LENGTH = 13
 SLICE_BYTES = 8 << 20
 #: Text per group, about 2 million windows.
 GROUP_BYTES = 12 << 20
+#: Text per bucket of documents, which one task holds while it removes passages.
+BUCKET_BYTES = 4 << 20
 #: Documents from which the groups' boundaries are estimated; they only balance the groups.
 SAMPLED = 5_000
 NO_ID = (1 << 63) - 1
 NODES = "group long, doc_ids binary, counts binary, nodes binary"
-REPEATS = "doc_id long, nodes binary"
+REPEATS = "of_bucket long, doc_ids binary, counts binary, nodes binary"
+KEPT = "doc_id long, n_words long, n_removed long, text string"
 
 
 def _prefixes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -45,9 +50,20 @@ def _prefixes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def group_bounds(texts: DataFrame, length: int) -> np.ndarray:
+def bucket_of(ids: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each document, as ``with_bucket`` gives it."""
+    return (ids ^ (ids >> 13) ^ (ids >> 29)) % buckets
+
+
+def with_bucket(texts: DataFrame, buckets: int) -> DataFrame:
+    """``texts`` with their ``bucket``; equal ids share one."""
+    doc_id = F.col("doc_id")
+    mixed = doc_id.bitwiseXOR(F.shiftright(doc_id, 13)).bitwiseXOR(F.shiftright(doc_id, 29))
+    return texts.withColumn("bucket", F.pmod(mixed, F.lit(buckets)))
+
+
+def group_bounds(texts: DataFrame, length: int, size: int, rows: int) -> np.ndarray:
     """Prefixes that part the windows into groups of about ``GROUP_BYTES`` of text."""
-    size, rows = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count(F.lit(1))).first()
     groups = max(1, -(-size // GROUP_BYTES))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,15 +85,21 @@ def _packed(ids: np.ndarray, nodes: np.ndarray) -> tuple[bytes, bytes, bytes]:
     return (ids[first].tobytes(), np.diff(np.append(first, len(ids))).astype(np.int32).tobytes(), nodes.tobytes())
 
 
-def slice_nodes(texts: DataFrame, length: int) -> DataFrame:
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and nodes of all packed rows, one id for each node."""
+    ids = [np.repeat(np.frombuffer(i, np.int64), np.frombuffer(c, np.int32))
+           for i, c in zip(table["doc_ids"].to_pylist(), table["counts"].to_pylist())]
+    nodes = [np.frombuffer(n, np.uint64) for n in table["nodes"].to_pylist()]
+    return np.concatenate([*ids, np.zeros(0, np.int64)]), np.concatenate([*nodes, np.zeros(0, np.uint64)])
+
+
+def slice_nodes(texts: DataFrame, length: int, bounds: Sequence[int] = ()) -> DataFrame:
     """What each slice of documents sends to the groups.
 
     Repeats within a slice are settled there.  They need no comparison, so each
     slice has a negative group of its own for them, however many slices hold
     the same text.
     """
-    bounds = group_bounds(texts, length)
-
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHashes()
         for rows, found in text_slices(batches, limit=SLICE_BYTES):
@@ -107,27 +129,26 @@ def slice_nodes(texts: DataFrame, length: int) -> DataFrame:
             .withColumn("group", F.when(F.col("group") < 0, own).otherwise(F.col("group"))))
 
 
-def repeated_nodes(texts: DataFrame, length: int) -> DataFrame:
-    """``(doc_id, nodes)``: passages of the document that one with a smaller id has too."""
+def repeated_nodes(texts: DataFrame, length: int, bounds: np.ndarray, buckets: int) -> DataFrame:
+    """Passages that a document with a smaller id has too, packed in one row for each group and bucket."""
     def shared(table: pa.Table) -> pa.Table:
         """The nodes of one group that several documents reach, for all but the first of these."""
-        ids = np.concatenate([np.repeat(np.frombuffer(i, np.int64), np.frombuffer(c, np.int32))
-                              for i, c in zip(table["doc_ids"].to_pylist(), table["counts"].to_pylist())])
-        nodes = np.concatenate([np.frombuffer(n, np.uint64) for n in table["nodes"].to_pylist()])
+        ids, nodes = _unpacked(table)
         if table["group"][0].as_py() >= 0:
             order = np.lexsort((ids, nodes))
             ids, nodes = ids[order], nodes[order]
             top = np.concatenate(([True], nodes[1:] != nodes[:-1]))
             repeated = ids > ids[top][np.cumsum(top) - 1]
             ids, nodes = ids[repeated], nodes[repeated]
-        order = np.argsort(ids, kind="stable")
-        ids, nodes = ids[order], nodes[order]
-        cuts = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1]))) if len(ids) else np.zeros(0, np.int64)
-        return pa.table({"doc_id": pa.array(ids[cuts], pa.int64()),
-                         "nodes": pa.array([n.tobytes() for n in np.split(nodes, cuts[1:])] if len(ids) else [],
-                                           pa.binary())})
+        bucket = bucket_of(ids, buckets)
+        order = np.lexsort((ids, bucket))
+        ids, nodes, bucket = ids[order], nodes[order], bucket[order]
+        found, first = np.unique(bucket, return_index=True)
+        packed = [_packed(i, n) for i, n in zip(np.split(ids, first[1:]), np.split(nodes, first[1:]))] if len(ids) else []
+        return pa.table({"of_bucket": pa.array(found, pa.int64()), **{
+            name: pa.array([row[k] for row in packed], pa.binary()) for k, name in enumerate(("doc_ids", "counts", "nodes"))}})
 
-    return slice_nodes(texts, length).groupBy("group").applyInArrow(shared, REPEATS)
+    return slice_nodes(texts, length, bounds).groupBy("group").applyInArrow(shared, REPEATS)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -140,33 +161,36 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     repeat a ``doc_id`` don't count against each other.
     """
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
-    repeats = repeated_nodes(texts, length).groupBy("doc_id").agg(F.collect_list("nodes").alias("nodes"))
+    size, rows = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count(F.lit(1))).first()
+    buckets = -(-size // BUCKET_BYTES) | 1  # odd, so that evenly spaced ids meet all of them
+    repeats = repeated_nodes(texts, length, group_bounds(texts, length, size, rows), buckets)
 
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def remove(texts: pa.Table, repeats: pa.Table) -> pa.Table:
         words = WordHashes()
+        ids, nodes = _unpacked(repeats)
+        order = np.argsort(ids, kind="stable")
+        ids, nodes = ids[order], nodes[order]
 
-        def kept(text: bytes | None, nodes: list[bytes] | None) -> tuple[int, int, bytes]:
+        def kept(doc_id: int, text: bytes | None) -> tuple[int, int, bytes]:
             found = (text or b"").split()
-            if not nodes:
+            own = nodes[np.searchsorted(ids, doc_id):np.searchsorted(ids, doc_id, "right")]
+            if not len(own):
                 return len(found), 0, b" ".join(found)
             hashes, _ = words.of_texts([text])
-            hit = np.isin(window_hashes(hashes, length), np.frombuffer(b"".join(nodes), np.uint64))
+            hit = np.isin(window_hashes(hashes, length), own)
             edges = np.zeros(len(found) + 1, np.int64)
             edges[:len(hit)] += hit
             edges[length:length + len(hit)] -= hit
             stays = np.flatnonzero(np.cumsum(edges[:-1]) == 0).tolist()
             return len(found), len(found) - len(stays), b" ".join([found[i] for i in stays])
 
-        for rows, found in text_slices(batches):
-            done = [kept(t, n) for t, n in zip(found, rows.column("nodes").to_pylist())]
-            yield pa.RecordBatch.from_arrays([
-                rows.column("doc_id"), pa.array([d[0] for d in done], pa.int64()),
-                pa.array([d[1] for d in done], pa.int64()),
-                pa.array([d[2] for d in done], pa.binary()).cast(pa.string())],
-                ["doc_id", "n_words", "n_removed", "text"])
+        done = list(map(kept, texts["doc_id"].to_pylist(), texts["text"].cast(pa.large_binary()).to_pylist()))
+        return pa.table({"doc_id": texts["doc_id"], "n_words": pa.array([d[0] for d in done], pa.int64()),
+                         "n_removed": pa.array([d[1] for d in done], pa.int64()),
+                         "text": pa.array([d[2] for d in done], pa.binary()).cast(pa.string())})
 
-    return (texts.join(repeats, "doc_id", "left")
-            .mapInArrow(remove, "doc_id long, n_words long, n_removed long, text string")
+    return (with_bucket(texts, buckets).groupBy("bucket")
+            .cogroup(repeats.groupBy("of_bucket")).applyInArrow(remove, KEPT)
             .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
 
 
