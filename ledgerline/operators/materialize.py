@@ -33,6 +33,7 @@ class StoredResult:
         """Recompute in full into a new version, then switch the table to it."""
         path = self._version_path()
         query.write.mode("overwrite").parquet(path)
+        # The table may be of an earlier run and stay under its name.
         self.spark.sql(f"ALTER TABLE {self.table} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(self.table)
         return self.read()

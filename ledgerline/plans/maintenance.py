@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,7 +161,10 @@ def judge_daily_batches(tx: DataFrame, accounts: DataFrame) -> tuple[DataFrame,
 
 
 def validated_daily_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the ledger one creation day at a time; one bad row rejects its day."""
+    """Load the ledger one creation day at a time; one bad row rejects its day.
+
+    ``loaded_ledger`` reads the result.
+    """
     out = _out(spark, "validated_daily_load", out_dir)
     flagged, verdict = judge_daily_batches(load_distinct(spark, data_dir, "bank_transactions"),
                                            load(spark, data_dir, "bank_accounts"))
@@ -193,6 +197,17 @@ FROM f GROUP BY date
 """
 
 
+def loaded_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The ledger as ``validated_daily_load`` has loaded it into ``out_dir``.
+
+    The newest verdicts decide which days count.  A day that was accepted once
+    and has since turned bad is no longer read, although its files stay.
+    """
+    ddl = f"{SCHEMA_DDL['bank_transactions']}, date DATE"
+    accepted = read_table(spark, f"{out_dir.rstrip('/')}/verdicts").where("accepted").select("date")
+    return read_table(spark, f"{out_dir.rstrip('/')}/loaded", ddl).join(accepted, "date", "left_semi").drop("date")
+
+
 def _overwrite_partitions(df: DataFrame, path: str, by: list[str]) -> None:
     """Write ``df`` replacing only the partitions it holds (dynamic overwrite)."""
     (grouped_for_partitions(df, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -303,18 +318,22 @@ def timesheet_month_replace(spark: SparkSession, data_dir: str, out_dir: str | N
                             month: str = "2025-06") -> DataFrame:
     """Replace one month's timesheet lines with a corrected batch.
 
-    The table is stored partitioned by month, and the batch is written over
-    that month's folder alone.  An empty batch empties the month.
+    The table is stored partitioned by month when ``out_dir`` has none yet.  The
+    batch is then written over that month's folder alone, and all others keep
+    their files.  An empty batch empties the month.
     """
     out = _out(spark, "timesheet_month_replace", out_dir)
     path = f"{out}/assignments"
     assignments = load(spark, data_dir, "assignments").withColumn("month", F.date_format("logged_on", "yyyy-MM"))
-    write_table(assignments, path, partition_by=["month"])
-    stored = read_table(spark, path)
-    batch = (stored.where(F.col("month") == month).dropDuplicates()
+    try:
+        read_table(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # else the table isn't stored yet
+            raise
+        write_table(assignments, path, partition_by=["month"])
+    batch = (assignments.where(F.col("month") == month).select(*_columns("assignments")).dropDuplicates()
              .where(F.col("hours_worked").isNotNull() & (F.col("hours_worked") >= 0)))
-    batch = read_table(spark, write_table(batch, f"{out}/batch-{month}"))
-    write_table(batch.select(*_columns("assignments")), f"{path}/month={month}")
+    write_table(batch, f"{path}/month={month}")
     return conform(read_table(spark, path), SCHEMA_DDL["assignments"])
 
 
@@ -468,12 +487,13 @@ ACTIVE_ACCOUNT_SUBSET_SQL = "SELECT * FROM bank_accounts WHERE is_active"
 
 # ---------------------------------------------------------------- stored summaries
 
-def department_summary_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stored per-department summary, created empty and refreshed in full."""
+def department_summary_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                               table: str = "department_summary") -> DataFrame:
+    """Stored per-department summary, refreshed in full under its lasting ``table`` name."""
     out = _out(spark, "department_summary_refresh", out_dir)
     ddl = ("dept_id INT, dept_name STRING, total_employees BIGINT, total_salaries DECIMAL(20,2), "
            "total_projects BIGINT, total_project_budget DECIMAL(22,2)")
-    stored = StoredResult(spark, f"department_summary_{uuid.uuid4().hex[:8]}", f"{out}/summary", ddl).create()
+    stored = StoredResult(spark, table, f"{out}/summary", ddl).create()
     query = department_summary(*(load(spark, data_dir, n) for n in ("departments", "staff", "projects")))
     return conform(stored.refresh(query), ddl)
 
@@ -490,11 +510,12 @@ def salary_summary(tx: DataFrame, salary_type: str = "salary") -> DataFrame:
     return conform(out, "day TIMESTAMP_NTZ, salary_count BIGINT, total_salary_kzt DECIMAL(28,2)")
 
 
-def salary_batch_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stored daily salary summary over the ledger, refreshed in full."""
+def salary_batch_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         table: str = "salary_summary") -> DataFrame:
+    """Stored daily salary summary over the ledger, refreshed in full under its lasting ``table`` name."""
     out = _out(spark, "salary_batch_summary", out_dir)
     ddl = "day TIMESTAMP_NTZ, salary_count BIGINT, total_salary_kzt DECIMAL(28,2)"
-    stored = StoredResult(spark, f"salary_summary_{uuid.uuid4().hex[:8]}", f"{out}/summary", ddl).create()
+    stored = StoredResult(spark, table, f"{out}/summary", ddl).create()
     return conform(stored.refresh(salary_summary(load_distinct(
         spark, data_dir, "bank_transactions", "completed_at", "type", "amount_kzt"))), ddl)
 
