@@ -75,6 +75,17 @@ def bigram_marks(word: str, frequency: dict[str, int]) -> tuple[tuple[int, str],
     return last, places, cheapest_apart(places, [order[i][0] for i in places])
 
 
+def letter_parity(word: str) -> int:
+    """Which letters ``word`` has an odd number of, as a signed 64-bit number.
+
+    One inserted, deleted or replaced character turns two bits at most.
+    """
+    bits = 0
+    for letter in word:
+        bits ^= 1 << (ord(letter) & 63)
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """``(word, n, other, other_n)``: all pairs of ``words`` one character apart, in both directions.
 
@@ -87,27 +98,33 @@ def near_words(words: DataFrame) -> DataFrame:
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = [bigram_marks(word, frequency) for word in batch.column("word").to_pylist()]
+            found = batch.column("word").to_pylist()
+            marks = [bigram_marks(word, frequency) for word in found]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([f"{n:019d}{gram}" for (n, gram), _, _ in marks]),
                  pa.array([places for _, places, _ in marks], pa.list_(pa.int32())),
-                 pa.array([pivots for _, _, pivots in marks], pa.list_(pa.int32()))],
-                ["word", "n", "last", "places", "pivots"])
+                 pa.array([pivots for _, _, pivots in marks], pa.list_(pa.int32())),
+                 pa.array(map(letter_parity, found), pa.int64())],
+                ["word", "n", "last", "places", "pivots", "letters"])
 
     marked = stored(words.select("word", "n").mapInArrow(
-        mark, "word string, n long, last string, places array<int>, pivots array<int>"), "word-bigrams")
+        mark, "word string, n long, last string, places array<int>, pivots array<int>, letters long"), "word-bigrams")
     # One inserted, deleted or replaced character changes the length by one at most.
-    pivots = (marked.select("word", "n", "last", F.explode("pivots").alias("place"))
-              .select("word", "n", "last", F.explode(F.expr(ENDS)).alias("end"))
-              .select("word", "n", "last", F.explode(F.expr(
+    pivots = (marked.select("word", "n", "last", "letters", F.explode("pivots").alias("place"))
+              .select("word", "n", "last", "letters", F.explode(F.expr(ENDS)).alias("end"))
+              .select("word", "n", "last", "letters", F.explode(F.expr(
                   "transform(array(-1, 0, 1), more -> xxhash64(end, length(word) + more))")).alias("mark")))
-    others = (marked.select("word", "n", "last", F.explode("places").alias("place"))
+    others = (marked.select("word", "n", "last", "letters", F.explode("places").alias("place"))
               .select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("last").alias("other_last"),
-                      F.explode(F.expr(ENDS)).alias("end"), F.length("word").alias("length"))
-              .select("other", "other_n", "other_last", F.xxhash64("end", "length").alias("other_mark")))
+                      F.col("letters").alias("other_letters"), F.explode(F.expr(ENDS)).alias("end"),
+                      F.length("word").alias("length"))
+              .select("other", "other_n", "other_last", "other_letters", F.xxhash64("end", "length").alias("other_mark")))
     # Of two near words, the one whose third bigram is rarer has a pivot among the other's rare bigrams.
-    found = (pivots.join(others, (F.col("mark") == F.col("other_mark")) & (F.col("last") <= F.col("other_last")))
-             .where(F.levenshtein("word", "other", 1) == 1))
+    # The cheap tests come first: distances are only computed for pairs that pass them.
+    likely = ((F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2)
+              & (F.col("last") <= F.col("other_last")))
+    near = F.when(likely, F.levenshtein("word", "other", 1) == 1).otherwise(False)
+    found = pivots.join(others, (F.col("mark") == F.col("other_mark")) & near)
     pair = found.select(F.least("word", "other").alias("word"), F.greatest("word", "other").alias("other"),
                         F.when(F.col("word") < F.col("other"), F.col("n")).otherwise(F.col("other_n")).alias("n"),
                         F.when(F.col("word") < F.col("other"), F.col("other_n")).otherwise(F.col("n")).alias("other_n"))
