@@ -10,7 +10,7 @@ runs, and from there to the documents, over the same keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import documents, stored
@@ -20,6 +20,10 @@ FAN_IN = 8
 KEY = ["digest", "check", "letters"]
 
 
+def _bare(text: Column) -> Column:
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", "")
+
+
 def equal_texts(docs: DataFrame) -> DataFrame:
     """``(doc_id, keep_id, group_size, kept, text_sha256)``, one row for each document.
 
@@ -28,10 +32,9 @@ def equal_texts(docs: DataFrame) -> DataFrame:
     one with the smallest ``doc_id`` (null first).  Rows that repeat a
     ``doc_id`` count in ``group_size``, and stay or go together.
     """
-    text = F.coalesce("text", F.lit(""))
-    bare = F.regexp_replace(text, r"\s+", "")
     rows = stored(
-        docs.select("doc_id", F.length(text).alias("written"), bare.alias("bare"))
+        docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).alias("written"),
+                    _bare(F.col("text")).alias("bare"))
         .select("doc_id", "written", F.unhex(F.sha2("bare", 256)).alias("digest"),
                 F.xxhash64("bare").alias("check"), F.length("bare").alias("letters"),
                 F.spark_partition_id().alias("run")), "text-digests")
@@ -52,6 +55,21 @@ def equal_texts(docs: DataFrame) -> DataFrame:
                     F.lower(F.hex("digest")).alias("text_sha256")))
 
 
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stay: exactly one for each different text.
+
+    It is a row that ``equal_texts`` keeps.  Where rows repeat both its
+    ``doc_id`` and its text, the longest stays, then the greatest by its columns.
+    """
+    stays = equal_texts(docs).where("kept").select(
+        F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text"))
+    rows = docs.select(F.struct("*").alias("row")).withColumn("digest", F.sha2(_bare(F.col("row.text")), 256))
+    return (rows.join(stays, (F.col("digest") == F.col("kept_text")) & F.col("row.doc_id").eqNullSafe(F.col("kept_id")),
+                      "left_semi")
+            .groupBy("digest").agg(F.max(F.struct(F.coalesce(F.length("row.text"), F.lit(0)), "row"))["row"].alias("row"))
+            .select("row.*"))
+
+
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which one of its exact copies stays."""
     return equal_texts(documents(spark, data_dir))

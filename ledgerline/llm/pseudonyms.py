@@ -24,7 +24,7 @@ from ledgerline.llm.arrow_text import text_slices
 from ledgerline.llm.storage import documents
 
 ROUNDS = 8
-FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
+FIRST_YEAR, YEARS = 1900, 200
 #: Groups of four within a card number or an IBAN, which are no phone number.
 FOURS = r"(?!(?:\d{1,3}[ -])?(?:\d{4}[ -]){3}\d|(?<=\b\w{4}[ -])\d{4}[ -]\d{4}\b)"
 #: A digit of a phone number with the gap before it; the area code may stand in brackets.
@@ -43,9 +43,10 @@ PHONES = [
     rf"(?<![\w.]){FOURS}(?:\(\d{{2,4}}\)|\d{{2,4}})[ .-]\d{{3,4}}[ .-]\d{{2,4}}(?:[ .-]\d{{2,4}})?(?!\w|[.-]\d)",
 ]
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "date": r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\w-])",
+    "date": (r"(?<![\w./-])(?:\d{4}-\d\d?-\d\d?(?=T\d\d:?\d\d|(?![\w-]))"
+             r"|\d\d?(?:\.\d\d?\.|/\d\d?/|-\d\d?-)\d{4}(?![\w/-]|\.\d))"),
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
     "card": r"(?<![\w.-])(?!00)\d(?:[ -]?\d){12,18}(?!\w|-\d)",
     "phone": "|".join(PHONES),
@@ -107,6 +108,42 @@ def _iban_check(country: str, account: str) -> str:
     return f"{98 - int(''.join(str(int(c, 36)) for c in account + country + '00')) % 97:02d}"
 
 
+def _is_date(year: int, month: int, day: int) -> bool:
+    try:
+        return FIRST_YEAR <= dt.date(year, month, day).year < FIRST_YEAR + YEARS
+    except ValueError:
+        return False
+
+
+def _other_date(text: str, mapping: Callable[[int, int], int]) -> str | None:
+    """The pseudonym of a date, written in the same order and with the same signs.
+
+    Month and day may stand in either order if one of them is above 12; else
+    slashes mean that the month is first.  Days up to 12 are permuted among
+    themselves, and so are later ones.  A pseudonym is therefore read in the
+    order of its date, and a date has the same one however it is written.
+    """
+    sign = next(c for c in text if not c.isdigit())
+    parts = text.split(sign)
+    orders = [(0, 1, 2)] if len(parts[0]) == 4 else [(2, 0, 1), (2, 1, 0)] if sign == "/" else [(2, 1, 0), (2, 0, 1)]
+    for order in orders:
+        year, month, day = (int(parts[i]) for i in order)
+        if not _is_date(year, month, day):
+            continue
+        first, days = (1, 12) if day <= 12 else (13, 19)
+        place = ((year - FIRST_YEAR) * 12 + month - 1) * days + day - first
+        while True:  # a 30 February is mapped again
+            place = mapping(place, YEARS * 12 * days)
+            months, day = divmod(place, days)
+            new = months // 12 + FIRST_YEAR, months % 12 + 1, day + first
+            if _is_date(*new):
+                break
+        width = min(map(len, parts))
+        written = dict(zip(order, new))
+        return sign.join(f"{written[i]:0{width}d}" for i in range(3))
+    return None
+
+
 def pseudonym(kind: str, text: str, key: bytes) -> str | None:
     """The pseudonym of ``text``, or None if it isn't a valid value of its kind."""
     plain = "".join(c for c in text if c.isalnum())
@@ -132,14 +169,7 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
             return None
         return ".".join(map(str, mapping(int.from_bytes(bytes(parts), "big"), 1 << 32).to_bytes(4, "big")))
     if kind == "date":
-        form = "%Y-%m-%d" if text[4] == "-" else "%d.%m.%Y" if text[2] == "." else "%m/%d/%Y"
-        try:
-            day = dt.datetime.strptime(text, form).toordinal()
-        except ValueError:
-            return None
-        if not FIRST_DAY <= day <= LAST_DAY:
-            return None
-        return dt.date.fromordinal(FIRST_DAY + mapping(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1)).strftime(form)
+        return _other_date(text, mapping)
     if not 9 <= len(plain) <= 15:
         return None
     # The country code and a leading 0 stay; after such a 0, no other 0 follows.

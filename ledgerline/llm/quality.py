@@ -107,11 +107,12 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, rate: float = MOST
     """``(lang, cutoff)``: from which harshness on a language's documents fail.
 
     ``measured`` has ``doc_id``, ``lang`` and ``harshness``; ``labels`` has
-    ``doc_id`` and ``quality`` (1 good, 0 bad, null ignored).  A language with
-    too few labels to certify any step has no row.
+    ``doc_id`` and ``quality`` (1 good, 0 bad, null ignored).  Repeated rows are
+    one trial.  A language with too few labels to certify any step has no row.
     """
     known = labels.where(F.col("quality").isNotNull()).select(F.col("doc_id").alias("_id"), "quality")
-    held = measured.join(known, F.col("doc_id") == F.col("_id"))
+    held = (measured.join(known, F.col("doc_id") == F.col("_id"))
+            .select("doc_id", "lang", "harshness", "quality").distinct())
     steps = [(f"g{i}", f"b{i}", c) for i, c in enumerate(STRICTNESS)]
     counts = held.groupBy("lang").agg(
         F.sum("quality").cast("double").alias("good"), F.sum(1 - F.col("quality")).cast("double").alias("bad"),

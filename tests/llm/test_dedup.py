@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from ledgerline.llm import repeated_passages
 from ledgerline.llm.boilerplate import remove_boilerplate
-from ledgerline.llm.exact_dedup import equal_texts
+from ledgerline.llm.exact_dedup import drop_copies, equal_texts
 from ledgerline.llm.near_dedup import similar_documents
 from ledgerline.llm.repeated_passages import remove_repeats, slice_nodes
 
@@ -21,6 +21,18 @@ def test_equal_texts(docs, rows, empty):
     assert equal_texts(empty).count() == 0
 
 
+def test_drop_copies_leaves_one_row_of_each_text(spark, docs, rows, empty):
+    groups = defaultdict(list)
+    for r in rows:
+        groups["".join(WORD.findall(r[1] or ""))].append((-len(r[1] or ""), r[0]))
+    want = sorted(min(g)[1] for g in groups.values())
+    assert sorted(r.doc_id for r in drop_copies(docs.union(docs)).collect()) == want
+    assert drop_copies(docs).columns == docs.columns and drop_copies(empty).count() == 0
+    # A repeated id: its copy of another document's text goes, its own text stays.
+    odd = spark.createDataFrame([(3, "z z"), (5, "zz"), (5, "q"), (5, "q "), (None, "n"), (None, "n")], "doc_id long, text string")
+    assert sorted(drop_copies(odd).collect(), key=str) == [(3, "z z"), (5, "q "), (None, "n")]
+
+
 def test_similar_documents(docs, rows, empty):
     sets, group = {}, {}
     for doc_id, text, *_ in rows:

@@ -1,6 +1,7 @@
 """Secrets and personal values.  All credentials and personal data here are made up for the tests."""
 
 import re
+import time
 
 from ledgerline.llm.automaton import compile_patterns
 from ledgerline.llm.pseudonyms import permute, pseudonym, pseudonymize
@@ -91,3 +92,32 @@ def test_phone_numbers_of_four_languages(spark):
     assert _replaced(spark, lists) == [[("phone", lists[0][:14]), ("phone", lists[0][15:])], [("phone", lists[1][:17])]]
     plain = ["ISBN 0-306-40615-2", "0.123456789", "id 0001234567", "2001-02-30 11:22", "0123 4567", "1234567 1234"]
     assert _replaced(spark, plain) == [[]] * len(plain)
+
+
+def test_dates_in_all_orders(spark):
+    # Dates are made up for the test.
+    dates = ["28/02/1981", "02/28/1981", "31/12/1990", "28.2.1981", "1981-02-28", "5/6/1977", "05.06.1977", "28-02-1981"]
+    docs = spark.createDataFrame([(i, f"né {d}, or {d}.", "") for i, d in enumerate([*dates, "1981-02-28T10:00"])], SCHEMA)
+    got = {r.doc_id: r for r in pseudonymize(docs, b"key").collect()}
+    for i, date in enumerate(dates):
+        assert [(s.kind, s.start, s.end) for s in got[i].replaced] == [
+            ("date", 3, 3 + len(date)), ("date", 8 + len(date), 8 + 2 * len(date))]
+    new = [got[i].text[3:].split(",")[0] for i in range(9)]
+    assert new[8] == new[4] + "T10:00"
+    year, month, day = new[4].split("-")
+    assert new[0] == f"{day}/{month}/{year}" and new[1] == f"{month}/{day}/{year}" and new[7] == f"{day}-{month}-{year}"
+    assert new[3] == f"{int(day)}.{int(month)}.{year}"
+    plain = ["31/31/1990", "30.2.1981", "version 1.2.2003.4", "12/31/1850", "1/2/19811"]
+    assert _replaced(spark, plain) == [[]] * len(plain)
+
+
+def test_dates_keep_apart():
+    texts = [f"{a:02d}/{b:02d}/{year}" for year in (1999, 2000) for a in range(1, 32) for b in range(1, 32)]
+    new = [p for p in (pseudonym("date", t, b"key") for t in texts) if p]
+    assert len(set(new)) == len(new) == 365 + 366 + 2 * 365 + 1 - 2 * 144
+
+
+def test_very_long_words_take_little_time(spark):
+    began = time.monotonic()
+    assert _replaced(spark, ["a" * 1_000_000, "7" * 1_000_000, "a." * 500_000, "a@" * 500_000]) == [[]] * 4
+    assert time.monotonic() - began < 20
