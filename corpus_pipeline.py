@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.exact_dedup import equal_texts
+from ledgerline.llm.exact_dedup import drop_copies
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.near_dedup import similar_documents
 from ledgerline.llm.packing import pack_documents
@@ -26,17 +26,17 @@ def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules; null and empty texts have too few words to pass."""
     return _kept(docs, rate_quality(docs, spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _kept(docs, equal_texts(docs))
+    """One row for each different text, also where rows repeat a ``doc_id``; null counts as empty."""
+    return drop_copies(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """The document with the smallest ``doc_id`` of each group of near-duplicates."""
     return _kept(docs, similar_documents(docs))
 
 
