@@ -33,12 +33,10 @@ RULES = {
     "private_key": ("-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0),
 }
 BASE = ["assign", "access", "hex"]
-#: How each kind of match begins, for the automaton.  Long counted repeats
-#: would multiply its states, so only the rule without a prefix counts.
-SEARCHED = [
-    rf"""({_NAMES})["']?\x20*[:=]\x20*["']?{_VALUE}""", "AKIA[A-Z0-9]", "[0-9a-f]{24}",
-    "gh[oprsu]_[A-Za-z0-9]", "AIza[A-Za-z0-9_-]", "xox[abprs]-[A-Za-z0-9-]", "-----BEGIN [A-Z ]*PRIVATE KEY-----",
-]
+#: How each kind of match begins, for the automaton: repeats at the end are cut to one.  Long
+#: counted repeats would multiply its states, so only a rule without a prefix counts them.
+SEARCHED = [re.sub(r"\+(\)?)$", (f"{{{least}}}" if pattern.startswith("[") else "") + r"\1", pattern)
+            for pattern, _, least in RULES.values()]
 SPANS = "doc_id long, spans array<struct<kind: string, start: int, end: int>>"
 
 

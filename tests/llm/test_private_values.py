@@ -1,5 +1,6 @@
 """Secrets and personal values.  All credentials and personal data here are made up for the tests."""
 
+import random
 import re
 import time
 
@@ -31,6 +32,29 @@ def test_secrets(spark):
                    1: [("access", key)], 2: [], 3: [], 4: [], 5: [("private_key", texts[5])], 6: []}
 
 
+def test_secrets_are_those_that_the_rules_find_in_whole_texts(spark):
+    # Texts are put together from made-up fragments.
+    rng = random.Random(4)
+    parts = ["password", "Secret", "api_key", "APIKEY", "token", ":", "=", " ", "  ", '"', "'", "\n", "é", "AKIA", "Q7" * 8, "ab12" * 6,
+             "abc", "hunter22", "0" * 23, "ghp_" + "a1" * 18, "AIza" + "x_Y" * 12, "xoxb-", "12-ab" * 4, "-----BEGIN ", "EC PRIVATE KEY-----"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 40))) for _ in range(600)]
+    rules = [
+        ("assign", r"""(?ai:(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+))""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24), ("github", "gh[oprsu]_[A-Za-z0-9]+", 0, 40),
+        ("google", "AIza[A-Za-z0-9_-]+", 0, 39), ("slack", "xox[abprs]-[A-Za-z0-9-]+", 0, 20),
+        ("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0)]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in find_secrets(docs.union(docs)).collect()}
+    kinds = set()
+    for i, text in enumerate(texts):
+        want = sorted((m.start(), k, m.end(), kind) for k, (kind, pattern, group, least) in enumerate(rules)
+                      for m in re.finditer(pattern, text) if len(m[group]) >= least)
+        assert got[i] == [(kind, start, end) for start, _, end, kind in want], text
+        kinds |= {kind for *_, kind in want}
+    assert len(kinds) == len(rules)
+    assert find_secrets(docs.limit(0)).count() == pseudonymize(docs.limit(0), b"key").count() == 0
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 10, 97, 1000):
         assert sorted(permute(i, size, b"key", "f") for i in range(size)) == list(range(size))
