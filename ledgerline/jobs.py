@@ -11,8 +11,8 @@ from __future__ import annotations
 from types import ModuleType
 
 from ledgerline.plans import (
-    audits, bank, day_close, graphs, journal, ledger, maintenance, models, payroll, staff, statements, table_defaults,
-    transfers,
+    audits, bank, costs, day_close, graphs, journal, ledger, maintenance, models, payroll, reversals, staff, statements,
+    table_defaults, transfers,
 )
 from ledgerline.streaming import jobs as streams
 
@@ -71,6 +71,8 @@ _MODULE_JOBS: dict[ModuleType, list[str]] = {
         "project_deadline_extension", "staff_project_overlap", "project_info_lines",
     ],
     day_close: ["bank_day_close"],
+    reversals: ["reversal_chains"],
+    costs: ["project_labour_cost", "currency_revaluation"],
     statements: ["ledger_rate_audit", "account_monthly_statements"],
     audits: ["staff_integrity_check", "declared_limits_check"],
     table_defaults: ["first_account_opening", "project_created_date", "department_pay_floor"],

@@ -1,27 +1,10 @@
-"""Join helpers: size-checked broadcast, null-aware membership and orphans."""
+"""Join helpers: null-aware membership and orphans."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast by hint.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows``.
-
-    The check runs ``limit(max_rows + 1).count()``, which stops reading as
-    soon as the bound is exceeded.  A larger side is returned unhinted, so
-    Spark falls back to a shuffle join (and AQE may still convert it at
-    runtime from the measured size).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def not_in_non_null(left: DataFrame, left_col: str, right: DataFrame,
                     right_col: str) -> DataFrame:
     """Rows of ``left`` whose value is absent from the non-null ``right`` values.

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.session import checkpointed
 
 
@@ -66,11 +65,7 @@ def global_order(df: DataFrame, order: list[Column], out: str = "position",
     join_on = F.col("_bucket") == F.col("_o_bucket")
     for g in groups:
         join_on = join_on & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
-    if groups:
-        # One offset row per (bucket, group) present: bounded by the rows, so
-        # broadcast only after a size check.
-        offsets = broadcast_if_small(offsets)
-    else:
+    if not groups:
         # One offset row per bucket: bounded by the bucket count.
         offsets = F.broadcast(offsets)
     joined = ranged.join(offsets, join_on).drop("_o_bucket", *[f"_o_{g}" for g in groups])
@@ -115,7 +110,7 @@ def global_rank(df: DataFrame, keys: list[str], descending: list[bool] | None =
     join_on = F.col("_bucket") == F.col("_o_bucket")
     for g in groups:
         join_on = join_on & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
-    offsets = broadcast_if_small(offsets) if groups else F.broadcast(offsets)
+    offsets = offsets if groups else F.broadcast(offsets)
     before_key = (Window.partitionBy("_bucket", *groups).orderBy(*order)
                   .rowsBetween(Window.unboundedPreceding, -1))
     ranks = (ranged.join(offsets, join_on)

@@ -369,7 +369,7 @@ HAVING COALESCE(SUM(a.sent), 0) > c.daily_limit_kzt
 
 def dormant_accounts(spark: SparkSession, data_dir: str, days: int = 90,
                      as_of: dt.datetime | None = None) -> DataFrame:
-    """Active accounts with no ledger row, sent or received, in the ``days`` before ``as_of``.
+    """Active accounts opened before, and without a ledger row in, the ``days`` up to ``as_of``.
 
     Without ``as_of`` the newest creation time in the ledger is used (one
     scalar aggregate).  ``last_activity`` is the account's latest row at or
@@ -383,8 +383,8 @@ def dormant_accounts(spark: SparkSession, data_dir: str, days: int = 90,
                .groupBy("account_id").agg(F.max("created_at").alias("last_activity")))
     accounts = load(spark, data_dir, "bank_accounts").where(F.col("is_active"))
     out = (accounts.join(touched, "account_id", "left")
-           .where(F.col("last_activity").isNull()
-                  | (F.col("last_activity") < edge - F.expr(f"INTERVAL {int(days)} DAYS"))))
+           .withColumn("_since", F.greatest("last_activity", "opened_at"))
+           .where(F.col("_since").isNull() | (F.col("_since") < edge - F.expr(f"INTERVAL {int(days)} DAYS"))))
     return conform(out, "account_id BIGINT, customer_id BIGINT, currency STRING, balance DECIMAL(18,2), "
                         "last_activity TIMESTAMP_NTZ")
 
@@ -398,6 +398,7 @@ last AS (SELECT account_id, MAX(created_at) AS last_activity FROM legs, edge
 SELECT a.account_id, a.customer_id, a.currency, a.balance, l.last_activity
 FROM bank_accounts a LEFT JOIN last l ON l.account_id = a.account_id, edge
 WHERE a.is_active AND (l.last_activity IS NULL OR l.last_activity < edge.e - INTERVAL 90 DAY)
+  AND (a.opened_at IS NULL OR a.opened_at < edge.e - INTERVAL 90 DAY)
 """
 
 

@@ -26,6 +26,9 @@ SCHEMA_DDL = {
         "amount_kzt DECIMAL(18,2), type STRING, status STRING, "
         "created_at TIMESTAMP_NTZ, completed_at TIMESTAMP_NTZ, "
         "description STRING"),
+    "ledger_reversals": (
+        "reversal_id BIGINT, transaction_id BIGINT, reversal_of BIGINT, "
+        "reversed_at TIMESTAMP_NTZ, reason STRING"),
     "transfer_requests": (
         "request_id BIGINT, from_account STRING, to_account STRING, "
         "amount DECIMAL(18,2), currency STRING, description STRING, "
