@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import left_join_products
+from ledgerline.plans.staff import department_staff_projects_fanout
 from ledgerline.sources.tables import load
 
 
@@ -42,3 +44,27 @@ def test_anti_join_equals_outer_join_null_test(spark, odd_dir):
     outer = (staff.join(dept.select(F.col("dept_id").alias("d")), staff.dept_id == F.col("d"), "left")
              .where(F.col("d").isNull()).select("emp_id"))
     assert _rows(anti) == _rows(outer)
+
+
+def test_left_join_products_equal_plain_left_joins(spark):
+    # Key 1 has many rows on both sides; 2 and 3 miss one side, 4 both; rows repeat and values are null.
+    base = spark.createDataFrame([(1,), (2,), (3,), (3,), (4,), (None,)], "k int")
+    left = (spark.range(600).select(F.lit(1).alias("k"), F.col("id").alias("a"))
+            .union(spark.createDataFrame([(1, 5), (1, None), (2, 7), (2, 7), (9, 1), (None, 2)], "k int, a long")))
+    right = (spark.range(300).select(F.lit(1).alias("k"), F.col("id").alias("b"), F.lit("x").alias("c"))
+             .union(spark.createDataFrame([(1, None, None), (3, 8, None), (3, 8, None), (None, 2, "y")],
+                                          "k int, b long, c string")))
+    got = left_join_products(base, "k", left, right)
+    want = base.join(left, "k", "left").join(right, "k", "left")
+    assert got.columns == want.columns
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_pairs_of_one_large_department_are_made_by_many_tasks(spark, tmp_path):
+    spark.createDataFrame([(1, "Audit")], "dept_id int, dept_name string").write.parquet(f"{tmp_path}/departments.parquet")
+    for table, key, n in (("staff", "emp_id", 4000), ("projects", "project_id", 2000)):
+        spark.range(n).select(F.col("id").alias(key), F.lit(1).alias("dept_id")).write.parquet(f"{tmp_path}/{table}.parquet")
+    by_task = [r["count"] for r in department_staff_projects_fanout(spark, str(tmp_path))
+               .groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 4000 * 2000
+    assert max(by_task) < sum(by_task) / 2
