@@ -2,6 +2,7 @@
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.plans import ledger
 from ledgerline.sources.tables import table_path
@@ -56,3 +57,27 @@ def test_daily_active_bound(spark, data_dir):
     assert set(got.index) == set(exact.index)
     err = (got - exact.reindex(got.index)).abs() / exact.reindex(got.index)
     assert (err <= 0.15).all() and (err <= 0.05).mean() >= 0.95
+
+
+def _exchanged_bytes(node):
+    own, below = node.metrics().get("dataSize"), node.children()
+    return (own.get().value() if own.isDefined() else 0) + sum(_exchanged_bytes(below.apply(i)) for i in range(below.size()))
+
+
+def test_accounts_with_few_recipients_have_small_sketches(spark, tmp_path):
+    accounts = 20_000
+    spark.range(3 * accounts).select(
+        F.col("id").alias("transaction_id"), (F.col("id") % accounts).alias("from_account_id"),
+        F.when(F.col("id") % accounts != 7, F.col("id") % 40_000).alias("to_account_id"),
+    ).write.parquet(f"{tmp_path}/bank_transactions.parquet")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan keeps all its steps and their metrics
+    try:
+        got = ledger.approx_distinct_counterparties(spark, str(tmp_path))
+        rows = got.collect()
+        moved = _exchanged_bytes(got._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert 0 < moved < 1000 * accounts
+    assert {(r.tx_count, r.est_recipients) for r in rows if r.from_account_id != 7} == {(3, 2)}
+    assert [r.est_recipients for r in rows if r.from_account_id == 7] == [0]
