bank_day_close: compute shared inputs once per run

Symptom: bank_day_close removed the ledger's repeated rows and checked all requests and payroll items anew for every table it wrote.
Evidence: over 0.07 GB it read 10,300,061 rows and shuffled 704 MB, in 2472 task seconds a GB; the driver's memory passed 1500 MB after several runs in one session.
Fix: accounts, the needed ledger columns, checked requests and checked items are computed once, kept on disk while the run writes its tables, and then released.
Effect: at 1 GB of input CPU 1288 -> 978 s, shuffle 7.00 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.90 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4450 -> 2919 s, shuffle 43.70 -> 18.36 GB, spill 0.00 -> 0.00 GB, read 18.27 -> 22.63 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 1201 -> 873 MB; with hot keys, at 1 GB of input CPU 1218 -> 1087 s, shuffle 6.93 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.87 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import conform, ntz
@@ -33,6 +34,8 @@ ITEMS = ("batch_id BIGINT, position INT, iin STRING, amount DECIMAL(18,2), statu
 POSTINGS = SCHEMA_DDL["bank_transactions"] + ", request_id BIGINT, batch_id BIGINT, position INT"
 AUDIT = ("table_name STRING, record_id BIGINT, action STRING, old_values STRUCT<balance: DECIMAL(18,2)>, "
          "new_values STRUCT<balance: DECIMAL(18,2)>, changed_at TIMESTAMP_NTZ")
+#: What the checks and reports need of a ledger row.
+BOOKED = ["transaction_id", "from_account_id", "amount_kzt", "type", "created_at", "completed_at"]
 CHANGES = ("account_id BIGINT, old_balance DECIMAL(18,2), transfers_sent DECIMAL(28,2), payroll_sent DECIMAL(28,2), "
            "received DECIMAL(28,2), new_balance DECIMAL(28,2)")
 
@@ -75,37 +78,9 @@ def changed_balances(postings: DataFrame, accounts: DataFrame) -> DataFrame:
                                + F.col("received")), CHANGES)
 
 
-def bank_day_close(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                   as_of: dt.datetime | None = None) -> DataFrame:
-    """Decide new requests and uploads together, post what is accepted, and report.
-
-    Each run adds to these tables below ``out_dir``: ``requests``, ``uploads``
-    and ``items`` (all with their status, refused ones too), ``postings``
-    (completed ledger rows with their cause), ``accounts`` (all accounts after
-    the run), ``audit_log`` (old and new balance of each account that the run
-    changed), and ``daily_report`` and ``salary_summary`` over the enlarged
-    ledger.  They count together once the run has finished, and a run that
-    stops earlier changes nothing.  What a finished run has decided is not
-    decided again, so a rerun posts nothing twice.
-
-    Returns a row per account that any finished run has posted to.
-    """
-    runs = CommittedRuns(spark, out_dir or run_dir(spark, "bank_day_close"))
-    stamp = ntz(as_of or dt.datetime.now().replace(microsecond=0))
-    opening, ledger = load(spark, data_dir, "bank_accounts"), load_distinct(spark, data_dir, "bank_transactions")
-    customers = load_distinct(spark, data_dir, "bank_customers", "iin", "status", "daily_limit_kzt")
-    earlier = runs.read("postings", POSTINGS)
-    accounts = with_postings(opening, earlier)
-    booked = ledger.unionByName(earlier.select(*ledger.columns))
-
-    requests = prepare_requests(
-        load_distinct(spark, data_dir, "transfer_requests")
-        .join(runs.read("requests", REQUESTS).select("request_id"), "request_id", "left_anti"),
-        accounts, customers, load(spark, data_dir, "fx_rates"), booked)
-    uploads = parse_uploads(load(spark, data_dir, "salary_batches").join(
-        runs.read("uploads", UPLOADS).select("batch_id"), "batch_id", "left_anti"))
-    items = judge_items(uploads, accounts, customers)
-
+def decide_and_post(runs: CommittedRuns, requests: DataFrame, uploads: DataFrame, items: DataFrame, accounts: DataFrame,
+                    booked: DataFrame, stamp: Column) -> None:
+    """Settle requests and uploads in order, and write all tables of the run."""
     events = request_events(requests.where("source_id is not null")).unionByName(upload_events(items, uploads, accounts))
     # Statuses are stored once: all later tables follow from the same decisions.
     settled = runs.write("settled", settle_events(events))
@@ -148,8 +123,47 @@ def bank_day_close(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         F.lit("bank_accounts").alias("table_name"), F.col("account_id").alias("record_id"), F.lit("UPDATE").alias("action"),
         F.struct(F.col("old_balance").alias("balance")).alias("old_values"),
         F.struct(F.col("new_balance").alias("balance")).alias("new_values"), stamp.alias("changed_at")), AUDIT))
-    enlarged = booked.unionByName(new.select(*ledger.columns))
+    enlarged = booked.unionByName(new.select(*booked.columns))
     runs.write("daily_report", daily_report(enlarged))
     runs.write("salary_summary", salary_summary(enlarged))
     runs.finish()
+
+
+def bank_day_close(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   as_of: dt.datetime | None = None) -> DataFrame:
+    """Decide new requests and uploads together, post what is accepted, and report.
+
+    Each run adds to these tables below ``out_dir``: ``requests``, ``uploads``
+    and ``items`` (all with their status, refused ones too), ``postings``
+    (completed ledger rows with their cause), ``accounts`` (all accounts after
+    the run), ``audit_log`` (old and new balance of each account that the run
+    changed), and ``daily_report`` and ``salary_summary`` over the enlarged
+    ledger.  They count together once the run has finished, and a run that
+    stops earlier changes nothing.  What a finished run has decided is not
+    decided again, so a rerun posts nothing twice.
+
+    Returns a row per account that any finished run has posted to.
+    """
+    runs = CommittedRuns(spark, out_dir or run_dir(spark, "bank_day_close"))
+    stamp = ntz(as_of or dt.datetime.now().replace(microsecond=0))
+    opening, ledger = load(spark, data_dir, "bank_accounts"), load_distinct(spark, data_dir, "bank_transactions")
+    customers = load_distinct(spark, data_dir, "bank_customers", "iin", "status", "daily_limit_kzt")
+    earlier = runs.read("postings", POSTINGS)
+    # Every table of the run draws on these four, so each is computed once and kept until the run has
+    # finished: on disk, as the ledger may be larger than memory.
+    accounts = with_postings(opening, earlier).persist(StorageLevel.DISK_ONLY)
+    booked = ledger.unionByName(earlier.select(*ledger.columns)).select(*BOOKED).persist(StorageLevel.DISK_ONLY)
+
+    requests = prepare_requests(
+        load_distinct(spark, data_dir, "transfer_requests")
+        .join(runs.read("requests", REQUESTS).select("request_id"), "request_id", "left_anti"),
+        accounts, customers, load(spark, data_dir, "fx_rates"), booked).persist(StorageLevel.DISK_ONLY)
+    uploads = parse_uploads(load(spark, data_dir, "salary_batches").join(
+        runs.read("uploads", UPLOADS).select("batch_id"), "batch_id", "left_anti"))
+    items = judge_items(uploads, accounts, customers).persist(StorageLevel.DISK_ONLY)
+    try:
+        decide_and_post(runs, requests, uploads, items, accounts, booked, stamp)
+    finally:
+        for kept in (items, requests, booked, accounts):
+            kept.unpersist()
     return changed_balances(runs.read("postings", POSTINGS), opening)

@@ -100,3 +100,32 @@ def test_stopped_and_repeated_runs(spark, extract, tmp_path, monkeypatch):
     # A late request finds the money spent.
     late = extract([*REQUESTS, (9, 1, 2, 80, -5)], UPLOADS, "late")
     assert set(bank_day_close(spark, late, f"{tmp_path}/out", as_of=T0).collect()) == set(want)
+
+
+def test_inputs_are_read_once_for_all_tables(spark, extract, tmp_path, monkeypatch):
+    again, write, kept = {}, CommittedRuns.write, spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    def noting(self, table, rows):
+        again[table] = {name for name in ("bank_transactions", "bank_accounts", "transfer_requests")
+                        if any(f"/{name}.parquet" in file for file in rows.inputFiles())}
+        return write(self, table, rows)
+    monkeypatch.setattr(CommittedRuns, "write", noting)
+    bank_day_close(spark, extract(REQUESTS, UPLOADS), f"{tmp_path}/out")
+    assert {"requests", "items", "postings", "accounts", "daily_report", "salary_summary"} < set(again)
+    assert not any(again.values())
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+
+
+def test_repeated_and_empty_ledger_rows(spark, extract, tmp_path):
+    data, out = extract([(1, 1, 2, 300, 0)], []), f"{tmp_path}/out"
+    # Made-up rows: 200 sent earlier that day stand there twice and count once; the last row has no values but its time.
+    sent = (80, 1, 3, D(200), "KZT", None, D(200), "transfer", "completed", T0, T0, None)
+    empty = (81, *[None] * 8, T0, None, None)
+    spark.createDataFrame([sent, sent, empty], SCHEMA_DDL["bank_transactions"]).write.mode("overwrite").parquet(
+        f"{data}/bank_transactions.parquet")
+    assert {r.account_id: r.new_balance for r in bank_day_close(spark, data, out, as_of=T0).collect()} == {1: D(700), 2: D(305)}
+    report = spark.read.parquet(f"{out}/daily_report").collect()
+    assert {(r.type, r.tx_count, r.total_volume) for r in report} == {("transfer", 2, D(500)), (None, 1, None)}
+    summary = spark.read.parquet(f"{out}/salary_summary").collect()
+    assert {(r.day, r.salary_count, r.total_salary_kzt) for r in summary} == {
+        (T0.replace(hour=0), 0, None), (None, 0, None)}
