@@ -9,6 +9,8 @@ data_dir)`` functions run the stream over everything available
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,8 +67,13 @@ class LedgerIntake:
     def __init__(self, out: str):
         self.rows = UpsertLog(f"{out}/clean", ["transaction_id"], partition_by=["day"])
 
-    def take(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's new transactions and return them (read back)."""
+    def take(self, batch: DataFrame, batch_id: int, use: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Store the batch's new transactions and return them (read back).
+
+        ``use`` gets the same rows before they are stored, from the copy kept for
+        the write.  Afterwards that copy is gone: Spark drops it once files that
+        it was computed from, the stored rows, have changed.
+        """
         spark = batch.sparkSession
         fresh = batch.distinct().withColumn("day", F.to_date("created_at"))
         if self.rows.exists(spark):
@@ -77,6 +84,8 @@ class LedgerIntake:
         # keep the collapsed batch for the two passes instead of reading twice.
         fresh = fresh.persist()
         try:
+            if use:
+                use(fresh)
             self.rows.write(fresh, batch_id)
         finally:
             fresh.unpersist()
@@ -136,17 +145,17 @@ def account_balance_stream(spark: SparkSession, data_dir: str, out_dir: str | No
 
     Each micro-batch adds its new completed rows to the totals stored before
     it (read for the touched accounts only) and upserts the sums; replaying a
-    batch starts again from the same earlier totals.
+    batch starts again from the same earlier rows and totals.
     """
     out = (out_dir or run_dir(spark, "account_balance_stream")).rstrip("/")
     intake = LedgerIntake(out)
     totals = UpsertLog(f"{out}/balances", ["account_id"])
     zero = F.lit(0).cast("decimal(28,2)")
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        new = intake.take(batch, batch_id).where((F.col("status") == "completed") & F.col("amount").isNotNull())
-        legs = new.select(F.explode(F.array(
+    def add(new: DataFrame, batch_id: int) -> None:
+        spark_ = new.sparkSession
+        completed = new.where((F.col("status") == "completed") & F.col("amount").isNotNull())
+        legs = completed.select(F.explode(F.array(
             F.struct(F.col("to_account_id").alias("account_id"), F.col("amount").alias("inflow"),
                      F.lit(0).cast("decimal(18,2)").alias("outflow")),
             F.struct(F.col("from_account_id").alias("account_id"), F.lit(0).cast("decimal(18,2)").alias("inflow"),
@@ -167,6 +176,9 @@ def account_balance_stream(spark: SparkSession, data_dir: str, out_dir: str | No
                                    (F.coalesce("outflow", zero) + F.col("d_out")).cast("decimal(28,2)")
                                    .alias("outflow")), batch_id)
 
+    def update(batch: DataFrame, batch_id: int) -> None:
+        intake.take(batch, batch_id, lambda new: add(new, batch_id))
+
     _run(_feed(spark, data_dir, LEDGER).writeStream.foreachBatch(update), f"{out}/_checkpoint")
     result = totals.read(spark).withColumn("net", F.col("inflow") - F.col("outflow"))
     return conform(result, "account_id BIGINT, inflow DECIMAL(28,2), outflow DECIMAL(28,2), net DECIMAL(28,2)")

@@ -9,12 +9,14 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerline.plans import ledger
 from ledgerline.plans.payroll import salary_batch_result
 from ledgerline.sources.tables import load_distinct, table_path
 from ledgerline.streaming import jobs as streams
+from ledgerline.streaming.sinks import UpsertLog
 from tests.compare import _canon
 
 
@@ -72,3 +74,23 @@ def test_micro_batches_were_used(spark, feed_dir, one_file_per_batch):
     streams.ledger_stream_daily_volume(spark, feed_dir, out)
     batches = {r.micro_batch for r in spark.read.parquet(f"{out}/daily_volume").select("micro_batch").collect()}
     assert len(batches) == 4
+
+
+def test_account_totals_after_a_stop_between_two_writes(spark, feed_dir, one_file_per_batch, monkeypatch):
+    out, write, stopped, read = tempfile.mkdtemp(prefix="streams-"), UpsertLog.write, [], []
+
+    def stopping(self, rows, batch_id):
+        if self.path.endswith("/clean") and batch_id == 2 and not stopped:
+            stopped.append(batch_id)
+            raise OSError("stopped")
+        if self.path.endswith("/balances"):
+            read.extend(file for file in rows.inputFiles() if "/balances/" not in file)
+        write(self, rows, batch_id)
+    monkeypatch.setattr(UpsertLog, "write", stopping)
+    with pytest.raises(StreamingQueryException):
+        streams.account_balance_stream(spark, feed_dir, out)
+    got = _rows(streams.account_balance_stream(spark, feed_dir, out))
+    assert stopped == [2]
+    assert read == []  # new rows come from the copy kept for storing them, not from the files
+    spark.read.parquet(table_path(feed_dir, "bank_transactions")).createOrReplaceTempView("bank_transactions")
+    assert got == _rows(spark.sql(streams.ACCOUNT_BALANCE_STREAM_SQL))
